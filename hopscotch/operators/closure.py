@@ -57,6 +57,11 @@ DEFAULT_MAX_BROADCAST_ROWS = 20_000_000
 # estimated. Beyond it the round is shuffled like any other join input.
 DEFAULT_SMALL_ROUND_ROWS = 2_000_000
 
+# Known pairs below this count are shuffled whole into the anti-join; above
+# it they are first narrowed to the start vertices of the last round, which
+# costs one more broadcast but keeps late rounds from reshuffling the closure.
+DEFAULT_NARROW_KNOWN_ROWS = 500_000
+
 
 class RoundLimitExceeded(RuntimeError):
     """The closure did not converge within the allowed rounds."""
@@ -304,10 +309,11 @@ def transitive_closure(
                 left = delta.select(*cols)
                 against = known.select(*cols)
                 if small:
-                    # New pairs start where the last round's pairs start: only
-                    # known pairs from those vertices can rule a candidate out.
-                    starts = F.broadcast(delta.select(*keys, "src").distinct())
-                    against = against.join(starts, [*keys, "src"], "left_semi")
+                    if sum(new_per_round) > DEFAULT_NARROW_KNOWN_ROWS:
+                        # New pairs start where the last round's pairs start: only
+                        # known pairs from those vertices can rule a candidate out.
+                        starts = F.broadcast(delta.select(*keys, "src").distinct())
+                        against = against.join(starts, [*keys, "src"], "left_semi")
                     if not use_broadcast:
                         left = F.broadcast(left)
                 stepped = compose(left, e, keys, broadcast_right=use_broadcast)
