@@ -74,13 +74,15 @@ def answer_requests(edges: DataFrame, requests: DataFrame, strategy: str = "fron
     """Answer ``(request_id, src, dst, max_hops)`` questions: can src reach dst, in how many hops.
 
     ``hops`` is the shortest distance when a path exists within ``max_hops``
-    (null: no limit), else null; ``reachable`` is ``hops IS NOT NULL``. The
-    closure is seeded with the requests' start vertices only. Distances are
+    (null: no limit), else null; ``reachable`` is ``hops IS NOT NULL``. With
+    a linear strategy the closure is seeded with the requests' start vertices
+    only, so the work follows what those vertices reach; ``doubling`` closes
+    the whole graph in fewer rounds instead. Distances are
     looked up once per distinct question and joined back with a skew-safe
     join, so a question asked a million times stays cheap.
     """
     asked = requests.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    seeds = asked.select("src").distinct()
+    seeds = None if strategy == "doubling" else asked.select("src").distinct()
     closure = transitive_closure(edges, strategy=strategy, seeds=seeds)
     questions = asked.select("src", "dst").distinct()
     dist = questions.join(closure.pairs.select("src", "dst", "hops"), ["src", "dst"], "inner")

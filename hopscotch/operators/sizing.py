@@ -52,6 +52,41 @@ def hot_keys(df: DataFrame, on: Sequence[str], min_rows: int) -> DataFrame:
     )
 
 
+def find_hot_keys(
+    big: DataFrame, on: Sequence[str], min_hot_rows: int = 1_000_000, max_hot_keys: int = 10_000
+) -> DataFrame | None:
+    """The keys of ``big`` holding more than ``min_hot_rows`` rows, as a small DataFrame.
+
+    One map-side combined count; at most ``max_hot_keys`` keys are fetched.
+    Returns None when there is no such key, or when more than
+    ``max_hot_keys`` qualify: then no few keys dominate and adaptive
+    execution's skew handling of a plain join suffices.
+    """
+    on = list(on)
+    found = hot_keys(big, on, min_hot_rows).limit(max_hot_keys + 1).collect()
+    if not found or len(found) > max_hot_keys:
+        return None
+    return big.sparkSession.createDataFrame(found, big.select(*on).schema)
+
+
+def join_hot_split(
+    big: DataFrame, per_key: DataFrame, on: Sequence[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Join ``big`` with a one-row-per-key table, hot keys (see :func:`find_hot_keys`) apart.
+
+    Rows of ``big`` with a hot key are joined where they are, against the
+    broadcast rows of ``per_key`` for those keys; the rest take a shuffle join.
+    """
+    on = list(on)
+    if hot is None:
+        return big.join(per_key, on, how)
+    hot = F.broadcast(hot)
+    big_hot = big.join(hot, on, "left_semi")
+    big_cold = big.join(hot, on, "left_anti")
+    per_key_hot = F.broadcast(per_key.join(hot, on, "left_semi"))
+    return big_hot.join(per_key_hot, on, how).unionByName(big_cold.join(per_key, on, how))
+
+
 def skew_safe_join(
     big: DataFrame,
     per_key: DataFrame,
@@ -63,23 +98,11 @@ def skew_safe_join(
     """Join a large table whose key may be hot with a table of one row per key.
 
     Keys holding more than ``min_hot_rows`` rows of ``big`` are found with one
-    map-side combined count (at most ``max_hot_keys`` of them are fetched).
-    Their rows of ``per_key`` (one per hot key) are broadcast and joined with
-    the hot rows of ``big`` where those rows already are; the remaining keys
-    take an ordinary shuffle join. A key with a third of all rows is thus
-    never sent to one task. With more hot keys than ``max_hot_keys`` the data
-    has no few dominant keys, and adaptive execution's skew handling of the
-    plain join is used instead.
+    map-side combined count. Their rows of ``per_key`` (one per hot key) are
+    broadcast and joined with the hot rows of ``big`` where those rows already
+    are; the remaining keys take an ordinary shuffle join. A key with a third
+    of all rows is thus never sent to one task.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"join type {how!r} is not supported")
-    on = list(on)
-    found = hot_keys(big, on, min_hot_rows).limit(max_hot_keys + 1).collect()
-    if not found or len(found) > max_hot_keys:
-        return big.join(per_key, on, how)
-    key_schema = big.select(*on).schema
-    hot = F.broadcast(big.sparkSession.createDataFrame(found, key_schema))
-    big_hot = big.join(hot, on, "left_semi")
-    big_cold = big.join(hot, on, "left_anti")
-    per_key_hot = F.broadcast(per_key.join(hot, on, "left_semi"))
-    return big_hot.join(per_key_hot, on, how).unionByName(big_cold.join(per_key, on, how))
+    return join_hot_split(big, per_key, on, find_hot_keys(big, on, min_hot_rows, max_hot_keys), how)
