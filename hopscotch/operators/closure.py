@@ -45,7 +45,7 @@ from hopscotch.session import scratch_path
 
 STRATEGIES = ("naive", "frontier", "broadcast", "doubling")
 
-# Round limit of the original scripts: 100 iterations allow 99 rounds.
+# Default limit: 99 rounds after the edges themselves.
 DEFAULT_MAX_ROUNDS = 99
 
 # Largest edge set sent whole to every executor by the broadcast strategy.

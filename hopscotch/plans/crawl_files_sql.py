@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the crawl-file jobs.
+"""Expected-result SQL (DuckDB dialect) for the crawl-file jobs.
 
 A line is a distinct ``(file_id, line_no)``. A data line is non-empty and
 does not start with ``#``. Its first two fields, split on the file's

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-graph closure jobs."""
+"""Expected-result SQL (DuckDB dialect) for the per-graph closure jobs."""
 
 # Each graph's edge set and shortest hop counts within the graph.
 GRAPH_DISTANCES = """

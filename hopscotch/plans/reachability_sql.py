@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reachability jobs over ``links``.
+"""Expected-result SQL (DuckDB dialect) for the reachability jobs over ``links``.
 
 Each statement states what a job returns, over tables registered as views
 under their own names. Shortest hop counts come from a keyed recursive CTE:
