@@ -171,3 +171,25 @@ def accepted_edges(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     edges = join_small(parsed_edges(classified), rejected.select("file_id"), ["file_id"], "left_anti")
     return edges.select("file_id", "src", "dst"), rejected
+
+
+class InvalidEdgeList(ValueError):
+    """An edge list holds data lines that yield no edge."""
+
+
+def read_edges(spark: SparkSession, path: str, delimiter: str = TAB, strict: bool = True) -> DataFrame:
+    """Read edge-list text files straight into a ``(src, dst)`` bag.
+
+    Comment and empty lines are skipped. With ``strict`` the job first checks,
+    with an action, that every data line parses, and raises
+    :class:`InvalidEdgeList` naming a few offending lines otherwise (a check
+    inside a projection could be optimized away). Without ``strict`` invalid
+    lines are skipped.
+    """
+    classified = classify(read_lines(spark, path), delimiter)
+    if strict:
+        bad = classified.where(F.col("reason").isNotNull()).select("path", "value", "reason").limit(5).collect()
+        if bad:
+            shown = "; ".join(f"{r['path']}: {r['value']!r} ({r['reason']})" for r in bad)
+            raise InvalidEdgeList(f"edge list has invalid lines, e.g. {shown}")
+    return classified.where(F.col("is_data") & F.col("reason").isNull()).select("src", "dst")

@@ -50,3 +50,10 @@ def dedup_links(links: DataFrame) -> DataFrame:
 def links_as_of(links: DataFrame, t) -> DataFrame:
     """Rows seen at or before ``t``; rows without ``seen_at`` are left out."""
     return links.where(F.col("seen_at").isNotNull() & (F.col("seen_at") <= F.lit(t)))
+
+
+def as_edges(df: DataFrame, src: str = "src", dst: str = "dst", keys: Sequence[str] = ()) -> DataFrame:
+    """Any two id columns as a typed ``(src, dst)`` edge bag; rows with a null end are dropped."""
+    return df.select(
+        *keys, F.col(src).cast("long").alias("src"), F.col(dst).cast("long").alias("dst")
+    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
