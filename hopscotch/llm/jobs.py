@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from hopscotch.llm.chunked_bpe import encode_documents
 from hopscotch.llm.fingerprints import fingerprint_documents
+from hopscotch.llm.main_text import extract_pages
 from hopscotch.llm.mixing import mix_documents
+from hopscotch.llm.personal_data import find_personal_data, span_list
+from hopscotch.llm.resampling import resample
 from hopscotch.llm.simhash import near_duplicates
 from hopscotch.llm.token_counts import count_tokens
+from hopscotch.llm.top_k import top_k
 from hopscotch.llm.url_rules import judge_urls
 from hopscotch.session import table_path
 
@@ -66,3 +70,36 @@ def document_token_ids(spark: SparkSession, tables: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over three-word shingles differ in 3 or fewer bits."""
     return near_duplicates(_table(spark, tables, "documents"), shingle_words=3, max_bits=3)
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """For every twentieth id, the 20 embeddings with the highest inner product, in steps of 1/64 per component."""
+    embeddings = _table(spark, tables, "embeddings")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # false for NaN, which is greatest
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    return top_k(embeddings.where(usable).select("vec_id", steps.alias("vector")), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return extract_pages(_table(spark, tables, "pages"))
+
+
+def quality_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that are kept for training: a sample in proportion to how much they read like good ones."""
+    drawn = resample(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+    return drawn.select("doc.doc_id", "log_weight", "priority")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: how many of each fixed kind, a digest of these, and all spans."""
+    data = find_personal_data(_table(spark, tables, "documents"))
+    kinds = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    fixed = F.filter("found", lambda s: s["kind"].isin(*kinds))
+    return data.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(span_list(fixed), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"),
+    )
