@@ -18,7 +18,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 NO_RANK = np.iinfo(np.int64).max
-SLOT_BITS = 20
+SLOT_BITS = 18
 
 #: Text beyond this range is normalised and split by the tokenizer's library,
 #: since Unicode tables differ between libraries.
@@ -133,7 +133,7 @@ class PieceEncoder:
     the memory is emptied and pieces are encoded again.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 200_000):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         if model["type"] != "BPE" or not model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"):

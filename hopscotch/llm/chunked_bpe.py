@@ -45,7 +45,7 @@ def chunk_bounds(data: np.ndarray, starts: np.ndarray, mean_bytes: int) -> np.nd
 class ChunkEncoder:
     """Encodes texts by chunks and keeps the chunks' ids, up to ``max_bytes`` of them."""
 
-    def __init__(self, pieces: PieceEncoder, mean_bytes: int = 512, max_bytes: int = 64_000_000):
+    def __init__(self, pieces: PieceEncoder, mean_bytes: int = 512, max_bytes: int = 32_000_000):
         self.pieces, self.mean_bytes, self.max_bytes = pieces, mean_bytes, max_bytes
         #: Of each chunk: what stands before its first white space, the ids of what
         #: stands between that and its last white space, and the rest. Ids are None
@@ -145,11 +145,11 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         library = encoder(tokenizer_json).library
-        texts: list[str] = []
-        for start in range(0, len(rows), 200):
-            part = rows.slice(start, 200).to_pylist()
-            texts += library.decode_batch([ids or [] for ids in part], skip_special_tokens=False)
-        return pc.if_else(rows.is_null(), None, pa.array(texts, pa.string()))
+        texts = [pa.array([], pa.string())]
+        for start in range(0, len(rows), 100):
+            part = [ids or [] for ids in rows.slice(start, 100).to_pylist()]
+            texts.append(pa.array(library.decode_batch(part, skip_special_tokens=False), pa.string()))
+        return pc.if_else(rows.is_null(), None, pa.concat_arrays(texts))
 
     return decode(ids)
 

@@ -124,7 +124,7 @@ def fit(docs: DataFrame, target: DataFrame) -> ImportanceModel:
         total = np.zeros((2, SIZE))
         for batch in batches:
             for good in (False, True):
-                for part in text_slices(batch.column("text").filter(pc.equal(batch.column("good"), good)), 4_000_000):
+                for part in text_slices(batch.column("text").filter(pc.equal(batch.column("good"), good)), 500_000):
                     grams, begun, _, repeats, _ = events(part)
                     total[int(good)] += np.bincount(np.concatenate([grams, begun, repeats]), minlength=SIZE)
         at = np.flatnonzero(total.any(axis=0))
@@ -143,7 +143,7 @@ def log_weight(text: Column, model: ImportanceModel) -> Column:
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.log_weights(p) for p in text_slices(texts, 4_000_000))]))
+        return pa.array(np.concatenate([np.zeros(0), *(model.log_weights(p) for p in text_slices(texts, 500_000))]))
 
     return weigh(text)
 

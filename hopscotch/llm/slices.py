@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 16_000_000) -> Iterator[pa.StringArray]:
+def text_slices(texts: pa.Array, max_bytes: int = 1_000_000) -> Iterator[pa.StringArray]:
     """Consecutive parts of ``texts`` of about ``max_bytes`` each, nulls as empty texts.
 
     A text longer than that is a part of its own.
