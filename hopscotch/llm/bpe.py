@@ -151,6 +151,10 @@ class PieceEncoder:
         if parts[0] != parts[1] + parts[2] + parts[3]:
             raise ValueError("this encoder needs a tokenizer that drops white space")
         self.split = _split_pattern(spec)
+        #: The tokens by id, if decoding just joins them with spaces, as it does without a decoder.
+        self.plain_tokens = None
+        if not spec.get("decoder"):
+            self.plain_tokens = pa.array([self.library.id_to_token(k) for k in range(self.library.get_vocab_size())], pa.string())
         self.remembered = remembered
         self._forget()
 

@@ -144,11 +144,14 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        library = encoder(tokenizer_json).library
+        known = encoder(tokenizer_json)
+        if known.plain_tokens is not None:
+            joined = pc.binary_join(pa.ListArray.from_arrays(rows.offsets, known.plain_tokens.take(rows.values)), " ")
+            return pc.if_else(rows.is_null(), None, joined)
         texts = [pa.array([], pa.string())]
         for start in range(0, len(rows), 100):
             part = [ids or [] for ids in rows.slice(start, 100).to_pylist()]
-            texts.append(pa.array(library.decode_batch(part, skip_special_tokens=False), pa.string()))
+            texts.append(pa.array(known.library.decode_batch(part, skip_special_tokens=False), pa.string()))
         return pc.if_else(rows.is_null(), None, pa.concat_arrays(texts))
 
     return decode(ids)
