@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -191,6 +192,19 @@ class _RoundStore:
         n = int(obs.get["n"])
         return n
 
+    def describe(self, strategy: str) -> None:
+        self.spark.createDataFrame([(strategy,)], "strategy string").write.mode("overwrite").parquet(f"{self.root}/run")
+
+    def require_same_run(self, strategy: str, edges: DataFrame) -> None:
+        """Raise unless the stored rounds come from this strategy and these edges."""
+
+        def digest(df: DataFrame) -> tuple:
+            return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*self.keys, "src", "dst"))).first())
+
+        stored = self.spark.read.parquet(f"{self.root}/run").first()[0]
+        if stored != strategy or digest(self.read_edges()) != digest(edges):
+            raise ValueError(f"{self.root} holds another run ({stored}, or other edges); it cannot be resumed with these arguments")
+
     def log(self, r: int, n: int, edge_rows: int) -> None:
         self.spark.createDataFrame([(r, n, edge_rows)], "round int, new_pairs long, edge_rows long").write.mode(
             "overwrite"
@@ -228,7 +242,7 @@ def transitive_closure(
     edges: DataFrame,
     strategy: str = "frontier",
     keys: Sequence[str] = (),
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = DEFAULT_MAX_ROUNDS,
     allow_partial: bool = False,
     seeds: DataFrame | None = None,
     work_dir: str | None = None,
@@ -241,7 +255,8 @@ def transitive_closure(
 
     ``edges`` may be a bag with null ends; it is reduced to a set first.
 
-    ``max_rounds`` bounds the rounds after the edges themselves. When the
+    ``max_rounds`` bounds the rounds after the edges themselves (None: no
+    bound; the closure of a finite graph always ends). When the
     limit is reached before a round adds nothing, :class:`RoundLimitExceeded`
     is raised unless ``allow_partial`` is set; then the pairs within
     ``max_rounds + 1`` hops (``2 ** max_rounds`` for doubling) are returned.
@@ -263,7 +278,7 @@ def transitive_closure(
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
     if seeds is not None and strategy == "doubling":
         raise ValueError("seeds need a linear strategy: doubling joins pairs of any start")
-    if max_rounds < 0:
+    if max_rounds is not None and max_rounds < 0:
         raise ValueError("max_rounds must be >= 0")
     keys = tuple(keys)
     spark = edges.sparkSession
@@ -275,6 +290,7 @@ def transitive_closure(
     done = store.progress() if resume else []
     notes: list[str] = []
     if done:
+        store.require_same_run(strategy, distinct_edges(edges, keys))
         edge_rows = done[0][2]
         new_per_round = [n for _, n, _ in done]
         start = len(done)
@@ -284,6 +300,7 @@ def transitive_closure(
         seeded = e if seeds is None else e.join(seeds.select(*keys, "src").distinct(), [*keys, "src"], "left_semi")
         n0 = store.write_round(seeded.withColumn("hops", F.lit(1)).withColumn("round", F.lit(0)), 0)
         if resumable or resume:
+            store.describe(strategy)
             store.log(0, n0, edge_rows)
         new_per_round = [n0]
         start = 1
@@ -295,12 +312,12 @@ def transitive_closure(
 
     converged = len(new_per_round) > 1 and new_per_round[-1] == 0
     if not converged:
-        for r in range(start, max_rounds + 1):
+        for r in count(start) if max_rounds is None else range(start, max_rounds + 1):
             known = store.read_rounds(r - 1)
             delta = store.read_round(r - 1)
             small = new_per_round[-1] <= small_round_rows
             if strategy == "doubling":
-                cand = _doubling_candidates(delta, known, keys, first=(r == 1), small_delta=small)
+                cand = _doubling_candidates(delta.where(F.col("hops") == 2 ** (r - 1)), known, keys, small)
                 new = cand.join(known.select(*cols), cols, "left_anti")
             elif strategy == "naive":
                 stepped = compose(known.select(*cols), e, keys)
@@ -349,21 +366,15 @@ def transitive_closure(
     )
 
 
-def _doubling_candidates(
-    delta: DataFrame, known: DataFrame, keys: tuple[str, ...], first: bool, small_delta: bool
-) -> DataFrame:
-    """Pairs two known pairs apart where at least one part is new.
+def _doubling_candidates(longest: DataFrame, known: DataFrame, keys: tuple[str, ...], small: bool) -> DataFrame:
+    """Pairs up to twice as far apart as the known ones, with their hop counts.
 
-    ``known ∘ known`` minus what ``known`` already had is contained in
-    ``delta ∘ known ∪ known ∘ delta``; hop counts add up and the least count
-    per pair is kept, which is the exact shortest distance of a new pair.
+    ``known`` holds all pairs within ``n`` hops and ``longest`` those exactly
+    ``n`` apart. A shortest path of more than ``n`` and at most ``2 n`` hops
+    passes one vertex after exactly ``n``, so each is found at its first ``n`` hops.
     """
-
-    def hop_compose(left: DataFrame, right: DataFrame) -> DataFrame:
-        lhs = left.select(*keys, "src", F.col("dst").alias("via"), F.col("hops").alias("h1"))
-        rhs = right.select(*keys, F.col("src").alias("via"), "dst", F.col("hops").alias("h2"))
-        return lhs.join(rhs, [*keys, "via"]).select(*keys, "src", "dst", (F.col("h1") + F.col("h2")).alias("hops"))
-
-    d = F.broadcast(delta) if small_delta else delta
-    cand = hop_compose(d, delta) if first else hop_compose(d, known).unionByName(hop_compose(known, d))
-    return cand.groupBy(*keys, "src", "dst").agg(F.min("hops").cast("int").alias("hops"))
+    left = F.broadcast(longest) if small else longest
+    lhs = left.select(*keys, "src", F.col("dst").alias("via"), F.col("hops").alias("h1"))
+    rhs = known.select(*keys, F.col("src").alias("via"), "dst", F.col("hops").alias("h2"))
+    joined = lhs.join(rhs, [*keys, "via"]).select(*keys, "src", "dst", (F.col("h1") + F.col("h2")).alias("hops"))
+    return joined.groupBy(*keys, "src", "dst").agg(F.min("hops").cast("int").alias("hops"))

@@ -66,7 +66,7 @@ def reach_from(edges: DataFrame, start: int, strategy: str = "frontier") -> Data
     """
     spark = edges.sparkSession
     seeds = spark.range(1).select(F.lit(start).cast("long").alias("src"))
-    closure = transitive_closure(edges, strategy=strategy, seeds=seeds)
+    closure = transitive_closure(edges, strategy=strategy, seeds=seeds, max_rounds=None)
     return closure.pairs.select(F.col("dst").alias("peer"), F.col("hops").cast("int").alias("hops"))
 
 
@@ -83,7 +83,7 @@ def answer_requests(edges: DataFrame, requests: DataFrame, strategy: str = "fron
     """
     asked = requests.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     seeds = None if strategy == "doubling" else asked.select("src").distinct()
-    closure = transitive_closure(edges, strategy=strategy, seeds=seeds)
+    closure = transitive_closure(edges, strategy=strategy, seeds=seeds, max_rounds=None)
     questions = asked.select("src", "dst").distinct()
     dist = questions.join(closure.pairs.select("src", "dst", "hops"), ["src", "dst"], "inner")
     joined = skew_safe_join(requests.select("request_id", "src", "dst", "max_hops"), dist, ["src", "dst"], "left")

@@ -61,9 +61,9 @@ def compose_bag(
     if broadcast_right:
         rhs = F.broadcast(rhs)
     joined = lhs.join(rhs, [*keys, "via"])
-    return joined.select(
-        *keys, "src", "dst", F.explode(F.sequence(F.lit(1), F.col("ln") * F.col("rn"))).alias("_copy")
-    ).drop("_copy")
+    # One count after the other: an array of all copies of a pair could grow too large.
+    half = joined.select(*keys, "src", "dst", "rn", F.explode(F.sequence(F.lit(1), F.col("ln"))).alias("_copy"))
+    return half.select(*keys, "src", "dst", F.explode(F.sequence(F.lit(1), F.col("rn"))).alias("_copy")).drop("_copy")
 
 
 def walks(edges: DataFrame, length: int, keys: Sequence[str] = ()) -> DataFrame:

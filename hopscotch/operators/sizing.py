@@ -20,7 +20,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (runs a count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_small(
@@ -39,7 +39,7 @@ def join_small(
 
 
 def hot_keys(df: DataFrame, on: Sequence[str], min_rows: int) -> DataFrame:
-    """Keys of ``df`` holding more than ``min_rows`` rows.
+    """Keys of ``df`` holding more than ``min_rows`` rows, with their number ``_rows``.
 
     A map-side combined count, so a hot key costs one shuffled row per task.
     At most ``rows(df) / min_rows`` keys can qualify, which bounds the result.
@@ -48,7 +48,6 @@ def hot_keys(df: DataFrame, on: Sequence[str], min_rows: int) -> DataFrame:
         df.groupBy(*on)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > F.lit(min_rows))
-        .select(*on)
     )
 
 
@@ -57,14 +56,13 @@ def find_hot_keys(
 ) -> DataFrame | None:
     """The keys of ``big`` holding more than ``min_hot_rows`` rows, as a small DataFrame.
 
-    One map-side combined count; at most ``max_hot_keys`` keys are fetched.
-    Returns None when there is no such key, or when more than
-    ``max_hot_keys`` qualify: then no few keys dominate and adaptive
-    execution's skew handling of a plain join suffices.
+    One map-side combined count. If more than ``max_hot_keys`` qualify, the
+    heaviest are returned. None when there is no such key.
     """
     on = list(on)
-    found = hot_keys(big, on, min_hot_rows).limit(max_hot_keys + 1).collect()
-    if not found or len(found) > max_hot_keys:
+    heaviest = hot_keys(big, on, min_hot_rows).orderBy(F.col("_rows").desc(), *on).limit(max_hot_keys)
+    found = heaviest.select(*on).collect()
+    if not found:
         return None
     return big.sparkSession.createDataFrame(found, big.select(*on).schema)
 

@@ -39,10 +39,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Hadoop's line reader drops a UTF-8 byte-order mark at the start of a
     file. It is put back: a file whose size exceeds the bytes of its lines
     (plus one newline each) by exactly the mark's three bytes had one, and the
-    first line of that file gets it again. This holds for files with ``\\n``
-    line ends, which is what the edge-list writers produce.
+    first line of that file gets it again. Only ``\\n`` ends
+    a line; a ``\\r`` before it stays part of the value.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         "*",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("_size"),
@@ -70,7 +70,7 @@ def distinct_lines(edge_lines: DataFrame) -> DataFrame:
 
     Copies of a line always carry the same value, so any copy will do.
     """
-    return edge_lines.dropDuplicates(["file_id", "line_no"])
+    return edge_lines.distinct()
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -180,13 +180,14 @@ class InvalidEdgeList(ValueError):
 def read_edges(spark: SparkSession, path: str, delimiter: str = TAB, strict: bool = True) -> DataFrame:
     """Read edge-list text files straight into a ``(src, dst)`` bag.
 
-    Comment and empty lines are skipped. With ``strict`` the job first checks,
+    Lines may end in ``\\n`` or ``\\r\\n``. Comment and empty lines are skipped. With ``strict`` the job first checks,
     with an action, that every data line parses, and raises
     :class:`InvalidEdgeList` naming a few offending lines otherwise (a check
     inside a projection could be optimized away). Without ``strict`` invalid
     lines are skipped.
     """
-    classified = classify(read_lines(spark, path), delimiter)
+    lines = read_lines(spark, path).withColumn("value", F.regexp_replace("value", r"\r$", ""))
+    classified = classify(lines, delimiter)
     if strict:
         bad = classified.where(F.col("reason").isNotNull()).select("path", "value", "reason").limit(5).collect()
         if bad:
