@@ -2,8 +2,8 @@
 
 The closure's ``hops`` column is the shortest path length of every reachable
 pair, so distance questions are projections and aggregates over it. Questions
-about a few start vertices use a seeded closure, which only follows paths
-from those vertices.
+about one start vertex use a seeded closure, which only follows paths from
+there; questions about given pairs are searched from both ends.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hopscotch.operators.closure import transitive_closure
 from hopscotch.operators.sizing import skew_safe_join
+from hopscotch.operators.two_ended import shortest_paths
 
 
 def vertices(edge_set: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -70,24 +71,24 @@ def reach_from(edges: DataFrame, start: int, strategy: str = "frontier") -> Data
     return closure.pairs.select(F.col("dst").alias("peer"), F.col("hops").cast("int").alias("hops"))
 
 
-def answer_requests(edges: DataFrame, requests: DataFrame, strategy: str = "frontier") -> DataFrame:
+def answer_requests(edges: DataFrame, requests: DataFrame, with_path: bool = False) -> DataFrame:
     """Answer ``(request_id, src, dst, max_hops)`` questions: can src reach dst, in how many hops.
 
     ``hops`` is the shortest distance when a path exists within ``max_hops``
-    (null: no limit), else null; ``reachable`` is ``hops IS NOT NULL``. With
-    a linear strategy the closure is seeded with the requests' start vertices
-    only, so the work follows what those vertices reach; ``doubling`` closes
-    the whole graph in fewer rounds instead. Distances are
+    (null: no limit), else null; ``reachable`` is ``hops IS NOT NULL``.
+    ``with_path`` adds the vertices along one such path. Distances are
     looked up once per distinct question and joined back with a skew-safe
     join, so a question asked a million times stays cheap.
     """
-    asked = requests.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    seeds = None if strategy == "doubling" else asked.select("src").distinct()
-    closure = transitive_closure(edges, strategy=strategy, seeds=seeds, max_rounds=None)
-    questions = asked.select("src", "dst").distinct()
-    dist = questions.join(closure.pairs.select("src", "dst", "hops"), ["src", "dst"], "inner")
-    joined = skew_safe_join(requests.select("request_id", "src", "dst", "max_hops"), dist, ["src", "dst"], "left")
+    found = shortest_paths(edges, requests, with_path=with_path)
+    joined = skew_safe_join(requests.select("request_id", "src", "dst", "max_hops"), found, ["src", "dst"], "left")
     within = F.col("hops").isNotNull() & (F.col("max_hops").isNull() | (F.col("hops") <= F.col("max_hops")))
     hops = F.when(within, F.col("hops")).cast("int")
-    return joined.select("request_id", hops.isNotNull().alias("reachable"), hops.alias("hops"))
+    path = [F.when(within, F.col("path")).alias("path")] if with_path else []
+    return joined.select("request_id", hops.isNotNull().alias("reachable"), hops.alias("hops"), *path)
+
 
+def links_without_detour(edge_set: DataFrame) -> DataFrame:
+    """The edges ``(u, v)`` whose loss leaves no path from ``u`` to ``v``."""
+    questions = edge_set.select("src", "dst", F.lit(None).cast("int").alias("max_hops"))
+    return edge_set.select("src", "dst").join(shortest_paths(edge_set, questions, without_own_edge=True), ["src", "dst"], "left_anti")

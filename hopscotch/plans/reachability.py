@@ -174,22 +174,29 @@ def ancestors_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cyclic_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Peers on a directed cycle or with a self-link, with the shortest cycle length."""
-    return distance.cyclic_vertices(_closure(spark, tables_dir, DERIVED_STRATEGY).pairs)
+    """Peers on a directed cycle or with a self-link, with the shortest cycle length.
+
+    A cycle never leaves its strongly connected group, so only paths inside groups are followed.
+    """
+    edge_set = distinct_edges(_links(spark, tables_dir))
+    on_cycles = components.edges_within_groups(components.mutual_reach_groups(edge_set), edge_set)
+    return distance.cyclic_vertices(transitive_closure(on_cycles, strategy=DERIVED_STRATEGY, max_rounds=None).pairs)
 
 
 def mutual_reach_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strongly connected groups: every peer with its group's least member and size."""
-    c = _closure(spark, tables_dir, DERIVED_STRATEGY)
-    return components.mutual_reach_groups(c.pairs, c.pairs.where(F.col("round") == 0))
+    return components.mutual_reach_groups(distinct_edges(_links(spark, tables_dir)))
+
+
+def closure_scc_groups_without_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same groups for the mesh, whose reachable pairs are too many to list."""
+    return components.mutual_reach_groups(distinct_edges(read_table(spark, tables_dir, "mesh_links")))
 
 
 def condensed_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between different strongly connected groups (an acyclic graph)."""
-    c = _closure(spark, tables_dir, DERIVED_STRATEGY)
-    edge_set = c.pairs.where(F.col("round") == 0).select("src", "dst")
-    groups = components.mutual_reach_groups(c.pairs, edge_set)
-    return components.condensed_graph(groups, edge_set)
+    edge_set = distinct_edges(_links(spark, tables_dir))
+    return components.condensed_graph(components.mutual_reach_groups(edge_set), edge_set)
 
 
 # Peer asked about when none is given: the crawler's starting peer.
@@ -207,6 +214,23 @@ def reach_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distance.answer_requests(_links(spark, tables_dir).select("src", "dst"), requests)
 
 
+def reach_answers_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer requests about the mesh, which all carry a hop limit."""
+    requests = read_table(spark, tables_dir, "mesh_requests")
+    return distance.answer_requests(read_table(spark, tables_dir, "mesh_links"), requests)
+
+
+def reach_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reach request, the peers along a shortest path within its hop limit."""
+    requests = read_table(spark, tables_dir, "reach_requests")
+    return distance.answer_requests(_links(spark, tables_dir), requests, with_path=True).select("request_id", "hops", "path")
+
+
+def critical_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links without a detour: losing one of them costs at least the pair of its own ends."""
+    return distance.links_without_detour(distinct_edges(_links(spark, tables_dir)))
+
+
 # -- estimates ---------------------------------------------------------------
 
 

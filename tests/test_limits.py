@@ -18,7 +18,7 @@ def edges(spark, pairs):
 def test_no_round_limit_for_answers(spark):
     chain = edges(spark, [(k, k + 1) for k in range(120)])
     asked = spark.createDataFrame([(1, 0, 120, None), (2, 0, 120, 100)], "request_id long, src long, dst long, max_hops int")
-    answers = {r.request_id: r.hops for r in answer_requests(chain, asked, strategy="doubling").collect()}
+    answers = {r.request_id: r.hops for r in answer_requests(chain, asked).collect()}
     assert answers == {1: 120, 2: None}
     assert reach_from(chain, 10).count() == 110
 
