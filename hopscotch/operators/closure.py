@@ -32,9 +32,10 @@ close many graphs in one loop: every join and every anti-join includes them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import count
+from time import monotonic
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -86,6 +87,7 @@ class Closure:
     work_dir: str
     broadcast_used: bool = False
     notes: list[str] = field(default_factory=list)
+    seconds_per_round: list[float] = field(default_factory=list)  # of the rounds run now, not resumed ones
 
     def per_round(self) -> DataFrame:
         """``(round, new_pairs, total_pairs)`` over all keys, one row per round run."""
@@ -250,6 +252,7 @@ def transitive_closure(
     resumable: bool = False,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     small_round_rows: int = DEFAULT_SMALL_ROUND_ROWS,
+    on_round: Callable[[int, DataFrame, int, int, float], None] | None = None,
 ) -> Closure:
     """Compute the closure of ``edges`` (columns ``keys``, ``src``, ``dst``).
 
@@ -273,6 +276,9 @@ def transitive_closure(
     taken when the previous round was written) is broadcast into the join,
     and the known pairs are first narrowed to that round's start vertices, so
     late rounds do not reshuffle the whole edge set and closure.
+
+    ``on_round`` is called when a round ends, with its number, its new pairs,
+    how many these are, how many are known in total, and its wall time in seconds.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
@@ -310,9 +316,11 @@ def transitive_closure(
     if strategy == "broadcast" and not use_broadcast:
         notes.append(f"edge set of {edge_rows} rows exceeds {max_broadcast_rows}; used a shuffle join")
 
+    seconds: list[float] = []
     converged = len(new_per_round) > 1 and new_per_round[-1] == 0
     if not converged:
         for r in count(start) if max_rounds is None else range(start, max_rounds + 1):
+            began = monotonic()
             known = store.read_rounds(r - 1)
             delta = store.read_round(r - 1)
             small = new_per_round[-1] <= small_round_rows
@@ -341,6 +349,9 @@ def transitive_closure(
             if resumable or resume:
                 store.log(r, n, edge_rows)
             new_per_round.append(n)
+            seconds.append(monotonic() - began)
+            if on_round:
+                on_round(r, store.read_round(r), n, sum(new_per_round), seconds[-1])
             if n == 0:
                 converged = True
                 break
@@ -363,6 +374,7 @@ def transitive_closure(
         work_dir=root,
         broadcast_used=use_broadcast,
         notes=notes,
+        seconds_per_round=seconds,
     )
 
 

@@ -12,11 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopscotch.operators.distance import vertices
+from hopscotch.operators.sizing import skew_safe_join
 from hopscotch.session import scratch_path
 
 
+def islands(edges: DataFrame, key: str) -> DataFrame:
+    """``(key, peer, island_id, island_size)``: each graph's sets of peers that links join in either direction.
+
+    ``edges`` has ``key``, ``src`` and ``dst``; graphs are separate even where they share peers.
+    """
+    edges = edges.where("src is not null and dst is not null")
+    node = lambda end: F.struct(F.col(key).alias("graph"), F.col(end).alias("peer"))
+    placed = connected_components(edges.select(node("src").alias("a"), node("dst").alias("b")))
+    peers = vertices(edges, [key]).select(F.struct(F.col(key).alias("graph"), "peer").alias("node"))
+    found = peers.join(placed, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("island_size"))
+    return skew_safe_join(found, sizes, ["component"]).select(
+        F.col("node.graph").alias(key), "node.peer", F.col("component.peer").alias("island_id"), "island_size"
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``: 64-bit integers).
+    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``: ids of one type that has an order).
 
     Direction, repeats and links of a node with itself don't matter; links with a
     null end are left out.
@@ -28,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a is not null and b is not null")
+    links = links.select("a", "b").where("a is not null and b is not null")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = stored(both.distinct(), "links-0")
     moves: list[DataFrame] = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hopscotch.session import scratch_path
 
@@ -20,10 +21,14 @@ class StoredTables:
         self.root = scratch_path(spark, job)
         self.steps = 0
 
-    def put(self, df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    def put(self, df: DataFrame, counted: Column | None = None, group: str = "steps") -> tuple[DataFrame, int]:
         """The stored table and its number of rows (of those where ``counted`` holds, if given)."""
         self.steps += 1
-        path = f"{self.root}/step-{self.steps}"
+        path = f"{self.root}/{group}/step-{self.steps}"
         seen = Observation(f"step-{self.steps}")
         df.observe(seen, F.count_if(F.lit(True) if counted is None else counted).alias("n")).write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), int(seen.get["n"])
+
+    def together(self, group: str, schema: StructType) -> DataFrame:
+        """All tables stored under ``group``, in one scan."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{group}/*")

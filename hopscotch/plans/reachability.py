@@ -17,6 +17,7 @@ from hopscotch.operators import components, distance, relations
 from hopscotch.operators.closure import Closure, distinct_edges, transitive_closure
 from hopscotch.operators.sizing import fits_broadcast
 from hopscotch.operators.sketches import neighbourhood_function
+from hopscotch.session import scratch_path
 from hopscotch.sources.links import link_bag, links_as_of, read_table
 from hopscotch.sources.links import dedup_links as _dedup_links
 
@@ -25,6 +26,8 @@ from hopscotch.sources.links import dedup_links as _dedup_links
 # peer graphs, and still yields exact shortest hop counts.
 DERIVED_STRATEGY = "doubling"
 
+ROUND_LOG = "round int, new_pairs long, total_pairs long, seconds double, new_paths array<struct<src: long, dst: long>>"
+
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "links")
@@ -122,6 +125,23 @@ def closure_trace_doubling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _closure(spark, tables_dir, "doubling").per_round()
 
 
+def closure_round_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_paths: int = 1000) -> DataFrame:
+    """Per frontier round: new and total pairs, wall time, and the ``n_paths`` least new pairs.
+
+    Each round's row is written under ``out_dir`` as soon as the round ends, so
+    a long run can be followed from another session.
+    """
+    out = out_dir or scratch_path(spark, "round-log")
+
+    def report(r: int, new: DataFrame, n: int, total: int, seconds: float) -> None:
+        paths = relations.preview(new, n_paths).agg(F.sort_array(F.collect_list(F.struct("src", "dst"))).alias("new_paths"))
+        numbers = [F.lit(r).alias("round"), F.lit(n).cast("long").alias("new_pairs"), F.lit(total).cast("long").alias("total_pairs")]
+        paths.select(*numbers, F.lit(seconds).alias("seconds"), "new_paths").write.parquet(f"{out}/round-{r}")
+
+    _closure(spark, tables_dir, "frontier", on_round=report)
+    return spark.read.schema(ROUND_LOG).parquet(f"{out}/round-*")
+
+
 def closure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: total reachable pairs, frontier rounds used, and whether the loop converged.
 
