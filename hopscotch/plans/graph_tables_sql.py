@@ -43,6 +43,29 @@ FROM present p
 """
 )
 
+# Brute force: the closure of the links live after each batch, then for each
+# pair of the last closure the first batch after the last one without it.
+LIVE_PAIRS_SINCE_BATCH = """
+WITH RECURSIVE
+batches AS (SELECT batch_id AS k FROM links UNION SELECT batch_id FROM link_withdrawals),
+events AS (SELECT DISTINCT graph_id, src, dst, batch_id, true AS added FROM links
+           UNION SELECT graph_id, src, dst, batch_id, false FROM link_withdrawals),
+e AS (SELECT k, graph_id, src, dst FROM events JOIN batches ON batch_id <= k
+      WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY k, graph_id, src, dst
+      HAVING max(batch_id) FILTER (WHERE added) > coalesce(max(batch_id) FILTER (WHERE NOT added), -1)),
+tc(k, graph_id, src, dst) AS (
+  SELECT k, graph_id, src, dst FROM e
+  UNION SELECT tc.k, tc.graph_id, tc.src, e.dst FROM tc
+        JOIN e ON tc.k = e.k AND tc.graph_id = e.graph_id AND tc.dst = e.src
+),
+last AS (SELECT graph_id, src, dst FROM tc WHERE k = (SELECT max(k) FROM batches)),
+without AS (SELECT graph_id, src, dst, max(k) AS k FROM
+              (SELECT graph_id, src, dst, b.k FROM last, batches b
+               EXCEPT SELECT graph_id, src, dst, k FROM tc) GROUP BY graph_id, src, dst)
+SELECT graph_id, src, dst, (SELECT min(b.k) FROM batches b WHERE b.k > coalesce(w.k, -1))::INTEGER AS since_batch
+FROM last LEFT JOIN without w USING (graph_id, src, dst)
+"""
+
 GRAPH_REACH_STATS = (
     GRAPH_DISTANCES
     + """,
