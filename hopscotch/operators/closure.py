@@ -37,12 +37,12 @@ from dataclasses import dataclass, field
 from itertools import count
 from time import monotonic
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopscotch.operators.relations import compose
+from hopscotch.operators.stored import FinishedFolders
 from hopscotch.session import scratch_path
 
 STRATEGIES = ("naive", "frontier", "broadcast", "doubling")
@@ -159,76 +159,59 @@ def _pair_schema(edges: DataFrame, keys: Sequence[str]) -> T.StructType:
 
 
 class _RoundStore:
-    """Rounds of a closure as Parquet folders, plus a progress log."""
+    """The edges and the rounds of a closure as tables; finished rounds can be resumed."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
         self.spark = spark
         self.root = root
+        self.finished = FinishedFolders(spark, root)
+        self.folders: list[str] = []
         self.schema = schema
         self.keys = list(keys)
         self.edge_schema = T.StructType([f for f in schema.fields if f.name not in ("hops", "round")])
 
-    def round_path(self, r: int) -> str:
-        return f"{self.root}/pairs/round={r}"
-
     def read_rounds(self, upto: int) -> DataFrame:
-        paths = [self.round_path(r) for r in range(upto + 1)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[f"{f}/pairs" for f in self.folders[: upto + 1]])
 
     def read_round(self, r: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.round_path(r))
+        return self.spark.read.schema(self.schema).parquet(f"{self.folders[r]}/pairs")
 
     def read_edges(self) -> DataFrame:
-        return self.spark.read.schema(self.edge_schema).parquet(f"{self.root}/edges")
+        return self.spark.read.schema(self.edge_schema).parquet(f"{self.folders[0]}/edges")
 
     def write_edges(self, edges: DataFrame) -> int:
-        obs = Observation("edges")
-        edges.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{self.root}/edges")
-        return int(obs.get["n"])
+        """Store the edges beside round 0, and return their number."""
+        self.folders = [self.finished.fresh(0)]
+        return self._write(edges, f"{self.folders[0]}/edges")
 
     def write_round(self, df: DataFrame, r: int) -> int:
-        obs = Observation(f"round{r}")
-        df.select(*self.schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
-            "overwrite"
-        ).parquet(self.round_path(r))
-        n = int(obs.get["n"])
-        return n
+        if r == len(self.folders):
+            self.folders.append(self.finished.fresh(r))
+        return self._write(df.select(*self.schema.fieldNames()), f"{self.folders[r]}/pairs")
+
+    def _write(self, df: DataFrame, path: str) -> int:
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(path)
+        return int(seen.get["n"])
 
-    def describe(self, strategy: str) -> None:
-        self.spark.createDataFrame([(strategy,)], "strategy string").write.mode("overwrite").parquet(f"{self.root}/run")
+    def log(self, r: int, n: int, strategy: str) -> None:
+        self.finished.finish(r, self.folders[r], n, strategy)
 
-    def require_same_run(self, strategy: str, edges: DataFrame) -> None:
-        """Raise unless the stored rounds come from this strategy and these edges."""
+    def resume(self, strategy: str, edges: DataFrame) -> list[int]:
+        """The new pairs of each finished round; raises unless they come from this strategy and these edges."""
 
         def digest(df: DataFrame) -> tuple:
             return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*self.keys, "src", "dst"))).first())
 
-        stored = self.spark.read.parquet(f"{self.root}/run").first()[0]
-        if stored != strategy or digest(self.read_edges()) != digest(edges):
-            raise ValueError(f"{self.root} holds another run ({stored}, or other edges); it cannot be resumed with these arguments")
-
-    def log(self, r: int, n: int, edge_rows: int) -> None:
-        self.spark.createDataFrame([(r, n, edge_rows)], "round int, new_pairs long, edge_rows long").write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/progress/round={r}")
-
-    def progress(self) -> list[tuple[int, int, int]]:
-        try:
-            rows = (
-                self.spark.read.schema("round int, new_pairs long, edge_rows long")
-                .parquet(f"{self.root}/progress")
-                .collect()
-            )
-        except AnalysisException:
+        done = self.finished.steps()
+        if not done:
             return []
-        done = sorted((r["round"], r["new_pairs"], r["edge_rows"]) for r in rows)
-        # Only an unbroken run of rounds from 0 counts as done.
-        out = []
-        for i, row in enumerate(done):
-            if row[0] != i:
-                break
-            out.append(row)
-        return out
+        self.folders = [round_.folder for round_ in done]
+        if done[0].note != strategy or digest(self.read_edges()) != digest(edges):
+            raise ValueError(
+                f"{self.root} holds another run ({done[0].note}, or other edges); it cannot be resumed with these arguments"
+            )
+        return [round_.rows for round_ in done]
 
 
 def distinct_edges(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -293,21 +276,20 @@ def transitive_closure(
     store = _RoundStore(spark, root, schema, keys)
     cols = [*keys, "src", "dst"]
 
-    done = store.progress() if resume else []
+    if resumable and not resume and store.finished.steps():
+        raise ValueError(f"{root} holds the rounds of an earlier run; resume it or name another folder")
+    new_per_round = store.resume(strategy, distinct_edges(edges, keys)) if resume else []
     notes: list[str] = []
-    if done:
-        store.require_same_run(strategy, distinct_edges(edges, keys))
-        edge_rows = done[0][2]
-        new_per_round = [n for _, n, _ in done]
-        start = len(done)
+    start = len(new_per_round)
+    if start:
+        edge_rows = store.read_edges().count()
     else:
         edge_rows = store.write_edges(distinct_edges(edges, keys))
         e = store.read_edges()
         seeded = e if seeds is None else e.join(seeds.select(*keys, "src").distinct(), [*keys, "src"], "left_semi")
         n0 = store.write_round(seeded.withColumn("hops", F.lit(1)).withColumn("round", F.lit(0)), 0)
         if resumable or resume:
-            store.describe(strategy)
-            store.log(0, n0, edge_rows)
+            store.log(0, n0, strategy)
         new_per_round = [n0]
         start = 1
 
@@ -347,7 +329,7 @@ def transitive_closure(
                 new = new.withColumn("hops", F.lit(r + 1))
             n = store.write_round(new.withColumn("round", F.lit(r)), r)
             if resumable or resume:
-                store.log(r, n, edge_rows)
+                store.log(r, n, strategy)
             new_per_round.append(n)
             seconds.append(monotonic() - began)
             if on_round:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,3 +35,33 @@ class StoredTables:
     def together(self, group: str, schema: StructType) -> DataFrame:
         """All tables stored under ``group``, in one scan."""
         return self.spark.read.schema(schema).parquet(f"{self.root}/{group}/*")
+
+
+class FinishedFolders:
+    """Results kept under ``root`` step by step, each step in a fresh folder.
+
+    A step counts once a row of the table ``finished`` names its folder. One that
+    was cut short leaves no trace in the result and is done again, so nothing is
+    ever overwritten or removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def fresh(self, step: int) -> str:
+        """An unused folder for a step."""
+        return f"{self.root}/steps/{step}-{uuid.uuid4().hex[:12]}"
+
+    def finish(self, step: int, folder: str, rows: int = 0, note: str = "") -> None:
+        """Make a step count, with its number of rows and a note to later runs."""
+        log = self.spark.createDataFrame([(step, folder, rows, note)], "step long, folder string, rows long, note string")
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
+
+    def steps(self) -> list[Row]:
+        """The finished steps in ascending order: ``step``, ``folder``, ``rows`` and ``note``."""
+        schema = "step long, folder string, rows long, note string"
+        try:
+            return sorted(self.spark.read.schema(schema).parquet(f"{self.root}/finished").collect())
+        except AnalysisException:
+            return []

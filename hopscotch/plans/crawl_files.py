@@ -41,7 +41,7 @@ def _materialized_lines(spark: SparkSession, tables_dir: str, folder: str) -> Da
     """Classify every distinct line once and keep the result as a table."""
     path = f"{folder}/lines"
     cols = ["file_id", "line_no", "value", "is_data", "reason", "src", "dst"]
-    _classified(spark, tables_dir).select(*cols).write.mode("overwrite").parquet(path)
+    _classified(spark, tables_dir).select(*cols).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -88,14 +88,14 @@ def edge_list_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or scratch_path(spark, "edge-list-ingest")
     lines = _materialized_lines(spark, tables_dir, out)
-    lines_mod.parsed_edges(lines).write.mode("overwrite").parquet(f"{out}/edges")
-    lines_mod.invalid_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    lines_mod.parsed_edges(lines).write.parquet(f"{out}/edges")
+    lines_mod.invalid_lines(lines).write.parquet(f"{out}/quarantine")
     lines_mod.outcome_counts(lines).select(
         "file_id",
         "all_lines",
         "data_lines",
         (F.col("too_few_fields") + F.col("not_an_integer")).alias("invalid_lines"),
-    ).write.mode("overwrite").parquet(f"{out}/file_counts")
+    ).write.parquet(f"{out}/file_counts")
     return spark.read.parquet(f"{out}/edges")
 
 
@@ -128,13 +128,13 @@ def file_closures(
     """
     out = out_dir or scratch_path(spark, f"file-closure-{strategy}")
     lines = _materialized_lines(spark, tables_dir, out)
-    lines_mod.audit_lines(lines).write.mode("overwrite").parquet(f"{out}/line_counts")
+    lines_mod.audit_lines(lines).write.parquet(f"{out}/line_counts")
     edges, rejected = _file_edges(lines)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected.write.parquet(f"{out}/rejected")
     closure = transitive_closure(edges, strategy=strategy, keys=["file_id"], work_dir=f"{out}/rounds")
     stats = _file_stats(closure, _accepted_files(lines, spark.read.parquet(f"{out}/rejected")))
-    stats.write.mode("overwrite").parquet(f"{out}/file_stats")
-    closure.pairs.select("file_id", "src", "dst").write.mode("overwrite").parquet(f"{out}/closure")
+    stats.write.parquet(f"{out}/file_stats")
+    closure.pairs.select("file_id", "src", "dst").write.parquet(f"{out}/closure")
     return spark.read.parquet(f"{out}/closure")
 
 
@@ -194,7 +194,7 @@ def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "strategy-comparison")
     lines = _materialized_lines(spark, tables_dir, out)
     edges, rejected = _file_edges(lines)
-    edges.write.mode("overwrite").parquet(f"{out}/edges")
+    edges.write.parquet(f"{out}/edges")
     edges = spark.read.parquet(f"{out}/edges")
     files = _accepted_files(lines, rejected)
     per_strategy, tagged = [], []

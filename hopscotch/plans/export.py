@@ -24,5 +24,5 @@ def closure_text_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or scratch_path(spark, "closure-text")
     links = read_table(spark, tables_dir, "links")
     closure = transitive_closure(links.select("src", "dst"), strategy="doubling")
-    pairs_as_lines(closure.pairs).write.mode("overwrite").text(out)
+    pairs_as_lines(closure.pairs).write.text(out)
     return spark.read.text(out)

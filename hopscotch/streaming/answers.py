@@ -20,7 +20,7 @@ def store_distances(links: DataFrame, path: str, strategy: str = "doubling") ->
     """Write ``(src, dst, hops)`` of the links graph to ``path`` and read it back."""
     spark = links.sparkSession
     closure = transitive_closure(links.select("src", "dst"), strategy=strategy)
-    closure.pairs.select("src", "dst", "hops").write.mode("overwrite").parquet(path)
+    closure.pairs.select("src", "dst", "hops").write.parquet(path)
     return spark.read.parquet(path)
 
 
