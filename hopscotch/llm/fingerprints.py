@@ -7,26 +7,30 @@ sections:
 
 - four hashes of the whole paragraph, summed modulo 2**62. They tell different
   multisets of paragraphs apart.
-- for each run of a few words in the paragraph, one bit per lane, summed modulo
-  2**20. Read as +1 and -1, the lanes of two fingerprints show how many runs
-  the texts share, as random projections do.
+- for the run of five words at each word of the paragraph, one bit per lane,
+  summed. Runs overlap, so a word added or taken out changes only the runs around
+  it. Read as +1 and -1, the lanes of two fingerprints show how many runs the
+  texts share, as random projections do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopscotch.llm.tables import stored
 from hopscotch.operators.sizing import join_small
 
-WORD_RUN = r"(?:\S++[^\S\n]*+){1,5}+"
+RUN_WORDS = 5
 EXACT_SUMS, EXACT_MASK = 4, (1 << 62) - 1
-#: Three lanes of 20 bits, each with a spare bit above, share a 64-bit number.
-LANE_STARTS = (0, 21, 42)
-LANE_BITS, LANE_SHIFTS = 20, 21
-ONE_PER_LANE = sum(1 << s for s in LANE_STARTS)
-LANE_MASK = sum(((1 << LANE_BITS) - 1) << s for s in LANE_STARTS)
+#: Two lanes of 32 bits share a number: more than a text can have runs, so no lane spills into the next.
+LANE_BITS, LANE_NUMBERS = 32, 32
+#: So many runs are first added up in lanes of 8 bits, which takes a quarter of the additions.
+RUNS_AT_ONCE = 127
+ONE_PER_BYTE = 0x0101010101010101
+BYTE_PER_LANE = 0x000000FF000000FF
 IDS_PER_CELL = 256
 
 
@@ -39,37 +43,62 @@ def fingerprint(text: Column) -> Column:
             F.split(text, "\n"), F.lit(0).cast("long"), lambda a, p: (a + F.xxhash64(p, F.lit(k)).bitwiseAND(EXACT_MASK)).bitwiseAND(EXACT_MASK)
         )
 
+    def lane_sums(numbers: Column, part: Callable[[Column], Column]) -> Column:
+        return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, x: a + part(x))
+
     def lanes(runs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(runs), F.lit(1)), F.lit(RUNS_AT_ONCE))
+        in_bytes = F.transform(
+            F.transform(starts, lambda start: F.slice(runs, start, RUNS_AT_ONCE)),
+            lambda some: F.transform(up_to(8), lambda j: lane_sums(some, lambda h: shifted(h, j).bitwiseAND(ONE_PER_BYTE))),
+        )
         return F.transform(
-            F.sequence(F.lit(0), F.lit(LANE_SHIFTS - 1)),
-            lambda j: F.aggregate(
-                runs,
-                F.lit(0).cast("long"),
-                lambda a, h: (a + F.call_function("shiftright", h, j).bitwiseAND(ONE_PER_LANE)).bitwiseAND(LANE_MASK),
+            F.array(in_bytes),
+            lambda sums: F.transform(
+                up_to(LANE_NUMBERS),
+                lambda k: lane_sums(sums, lambda s: shifted(s[shifted(k, F.lit(2))], k.bitwiseAND(3) * 8).bitwiseAND(BYTE_PER_LANE)),
             ),
-        )
+        )[0]
 
-    runs = F.transform(F.regexp_extract_all(text, F.lit(WORD_RUN), F.lit(0)), lambda run: F.xxhash64(run))
-    # The one-element array binds the hashes, so that they are computed once.
-    summed = F.transform(F.array(runs), lambda r: F.concat(F.array(F.size(r).cast("long")), lanes(r)))[0]
+    # One-element arrays bind hashes and sums, so that they are computed once.
+    summed = F.transform(F.array(word_runs(text)), lambda r: F.concat(F.array(F.size(r).cast("long")), lanes(r)))[0]
     return F.concat(F.array(*[exact(k) for k in range(EXACT_SUMS)]), summed)
 
 
+def up_to(n: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(n - 1))
+
+
+def shifted(number: Column, places: Column) -> Column:
+    return F.call_function("shiftright", number, places)
+
+
+def word_runs(text: Column) -> Column:
+    """Hashes of the runs of five words that start at each word of a line; of a shorter line, the hash of all its words."""
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - RUN_WORDS, F.lit(0)))
+        # Words past the end are null, which leaves a hash as it is.
+        return F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + k) for k in range(RUN_WORDS)]))
+
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract_all(line, F.lit(r"\S++"), F.lit(0)))
+    return F.flatten(F.transform(F.filter(lines, lambda words: F.size(words) > 0), runs))
+
+
 def fingerprint_text(print_: Column) -> Column:
     return F.array_join(F.transform(print_, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
 def signed_lanes(print_: Column) -> Column:
     """The lanes as sums of +1 and -1."""
-    packed = F.slice(print_, EXACT_SUMS + 2, LANE_SHIFTS)
+    packed = F.slice(print_, EXACT_SUMS + 2, LANE_NUMBERS)
     count = F.element_at(print_, EXACT_SUMS + 1)
     lane = (1 << LANE_BITS) - 1
 
     def signed(start: int) -> Column:
         return F.transform(packed, lambda x: F.shiftright(x, start).bitwiseAND(lane) * 2 - count)
 
-    # Back into the range around 0 that the modulus leaves.
-    return F.transform(F.concat(*map(signed, LANE_STARTS)), lambda v: F.pmod(v + (1 << LANE_BITS), F.lit(2 << LANE_BITS)) - (1 << LANE_BITS))
+    return F.concat(signed(0), signed(LANE_BITS))
 
 
 def likeness(a: Column, b: Column, lanes_a: Column, lanes_b: Column) -> Column:

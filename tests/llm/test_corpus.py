@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from hopscotch.llm.fingerprints import fingerprint_documents
+from hopscotch.llm.fingerprints import fingerprint, fingerprint_documents, signed_lanes, word_runs
 from hopscotch.llm.main_text import default_model, main_text
 from hopscotch.llm.mixing import mix_documents
 from hopscotch.llm.personal_data import find_personal_data, redacted, SpanModel
@@ -74,6 +74,25 @@ def test_fingerprints(spark, rows):
     assert fingerprint_documents(turned.limit(0)).count() == 0
 
 
+def test_likeness_of_copies_with_a_word_more_or_less(spark):
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    texts = [words, [*words[:3], "new", *words[3:]], words[1:], [f"v{k}" for k in range(300)]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    near = {r.doc_id: r.near_next for r in fingerprint_documents(docs).collect()}
+    assert near[0] > 0.9 and near[1] > 0.9
+    assert near[2] < 0.5 and near[3] < 0.5
+
+
+def test_lanes_count_the_bits_of_all_runs(spark):
+    text = " ".join(f"w{k % 700}" for k in range(1000)) + "\n\n two  words\n"
+    got = spark.createDataFrame([(text,)], "text string").select(word_runs(F.col("text")).alias("runs"), fingerprint(F.col("text")).alias("print"))
+    row = got.withColumn("lanes", signed_lanes(F.col("print"))).first()
+    assert len(row.runs) == 997
+    bits = [sum(1 if h >> b & 1 else -1 for h in row.runs) for b in range(64)]
+    assert sorted(row.lanes) == sorted(bits)
+
+
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
