@@ -21,6 +21,15 @@ def test_made_up_graph_is_exact_when_small(spark):
     assert counts[1] == float(sum(1 for (s, _) in exact if s == 1))
 
 
+def test_hops_that_move_only_sketches_count(spark):
+    leaves = spark.range(1, 4).toDF("src").crossJoin(spark.range(1000, 2500).toDF("dst"))
+    # Peer 5008 moves the sketch of peer 1 in the third hop, but not its estimate.
+    chain = spark.createDataFrame([(1, 2), (2, 3), (3, 5008)], "src long, dst long")
+    assert neighbourhood_function(leaves.union(chain)).hop_histogram().count() == 3
+    # All that peer 1 reaches by way of peer 2, it also reaches at once.
+    assert neighbourhood_function(leaves.union(chain.limit(1))).hop_histogram().count() == 1
+
+
 def test_estimates_within_ten_percent(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     links = spark.read.parquet(f"{tables}/links.parquet")
