@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the
 folder of the other tables. Its result is stored as Parquet before the next one starts.
+Documents without an id, or with the id of another, are documents like any others.
 """
 
 from __future__ import annotations
@@ -26,11 +27,22 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return resample(docs, spark.read.parquet(table_path(sf_dir, "labels"))).select("doc.*")
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """``docs``, stored, with a ``_key`` that no two rows share: in order of ``doc_id``, null last."""
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+    return docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: that with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates: that with the smallest id.
+
+    One without an id stays if no other of its group has one. Documents that share
+    an id but are not alike all stay.
+    """
+    keyed = with_row_key(docs, "rows-to-compare")
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    first = groups.where("doc_id._row = component_id._row").select("doc_id._row")
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +53,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares."""
-    mixed = mix_documents(docs)
+    keyed = with_row_key(docs, "rows-to-mix")
+    mixed = mix_documents(keyed.select(F.col("_key").alias("doc_id"), "source", "text"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    times = mixed.where("taken > 0").select("doc_id", times.alias("_times")).where("_times > 0")
-    return docs.join(times, "doc_id").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    times = mixed.where("taken > 0").select("doc_id._row", times.alias("_times")).where("_times > 0")
+    return keyed.join(times, "_row").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates, mix_sources
 from hopscotch.llm.fingerprints import fingerprint, fingerprint_documents, signed_lanes, word_runs
 from hopscotch.llm.main_text import default_model, main_text
 from hopscotch.llm.mixing import mix_documents
@@ -118,6 +119,18 @@ def test_near_duplicates(spark, rows):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_pipeline_keeps_documents_without_an_id_of_their_own(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(200)) for _ in range(5)]
+    ids = [(None, 0), (None, 1), (4, 2), (4, 3), (9, 4), (7, 4), (None, 4), (7, 4)]
+    docs = spark.createDataFrame([(i, texts[k], "a") for i, k in ids], "doc_id long, text string, source string")
+    kept = drop_near_duplicates(spark, docs, "")
+    expected = sorted([(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (7, texts[4])], key=str)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == expected
+    # The only source reaches its target with each document taken once.
+    assert sorted(((r.doc_id, r.text) for r in mix_sources(spark, kept, "").collect()), key=str) == expected
+
+
 def test_large_groups_lose_no_link():
     rng = np.random.default_rng(1)
     prints = np.unique(rng.integers(0, 1 << 14, 6000).astype(np.uint64) * np.uint64(0x10001))
