@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopscotch.llm.chunked_bpe import encode_documents
+from hopscotch.llm.divergence import judge_documents
 from hopscotch.llm.fingerprints import fingerprint_documents
 from hopscotch.llm.main_text import extract_pages
 from hopscotch.llm.mixing import mix_documents
 from hopscotch.llm.personal_data import find_personal_data, span_list
+from hopscotch.llm.ranked_search import ranked_search
 from hopscotch.llm.resampling import resample
 from hopscotch.llm.simhash import near_duplicates
 from hopscotch.llm.token_counts import count_tokens
@@ -103,3 +105,13 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(span_list(fixed), 256).alias("base_sha256"),
         span_list(F.col("found")).alias("spans"),
     )
+
+
+def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are worth keeping by length, repetition and distance from their language, with the figures behind it."""
+    return judge_documents(_table(spark, tables, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item: where its text may have leaked into the corpus."""
+    return ranked_search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), k=50)
