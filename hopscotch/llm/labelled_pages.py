@@ -4,6 +4,8 @@ An element with ``data-main`` belongs to the main text, with all that it
 holds; ``data-other`` takes an element inside it out again.
 """
 
+import random
+
 #: Class names that sites give to the main text, and to everything else.
 MAIN_NAMES = "content article post entry story text main body page".split()
 OTHER_NAMES = (
@@ -15,6 +17,8 @@ SENTENCES = [
     "Nobody knew how to mend the wheel, so three neighbours learnt it from a book.",
     "It took them all winter.",
     "Flour from the mill is sold on Saturdays, and children may watch how it is made.",
+    "Stone by stone.",
+    "A wheel of oak.",
 ]
 
 
@@ -28,7 +32,47 @@ def _site(number: int, other: str) -> str:
     return f'<html><body><ul class="menu"><li><a href="/">Start</a></li></ul>{before}{text}{"" if before else part}</body></html>'
 
 
+LINK = '<a href="/x">{2}</a>'
+#: What articles are made of.
+TEXT_PARTS = [
+    "<p>{0}</p>", "<p>{0} {1} {2}</p>", "<p>{0} {1} {2} {3}</p>", "<h2>{2}</h2><p>{0} {1}</p>", "<blockquote>{0}</blockquote>", "<ol><li>{0}</li><li>{2}</li></ol>",
+    f"<p>{LINK}</p>", f"<ul><li>{LINK}</li></ul>", f"<ul><li>{LINK}</li><li>{LINK}</li></ul>", f"<ol><li>{LINK}</li><li>{LINK}</li><li>{LINK}</li></ol>", "<table><tr><td>{2}</td><td>{0}</td></tr></table>",
+    "<section><h3>{2}</h3><p>{0}</p></section>", "<div><p>{0} {1}</p></div>", "<figure><figcaption>{2}</figcaption></figure>", "{0} {1}<hr>", "<pre>{2}</pre>",
+]
+#: What stands inside or beside articles without being part of them.
+OTHER_PARTS = [
+    '<form data-other><input name="q"><button>{2}</button></form>', "<form data-other><label>{2}</label><select><option>{2}</option></select><button>{2}</button></form>",
+    "<button data-other>{2}</button>", "<aside data-other><p>{0} {1}</p></aside>", f"<aside data-other><h3>{{2}}</h3><ul><li>{LINK}</li></ul></aside>",
+    '<div class="discussion" data-other><p>{0}</p><p>{1} {2}</p></div>', '<section id="comments" data-other><div><p>{0} {1}</p></div><form><button>{2}</button></form></section>',
+    '<div class="ad" data-other>{0}</div>', f'<div class="share" data-other>{LINK} {LINK}</div>', f"<nav data-other>{LINK}{LINK}{LINK}</nav>",
+    f'<div class="related" data-other><h3>{{2}}</h3><p>{LINK}</p></div>', '<div class="reader responses" data-other><p>{0} {1} {2}</p></div>',
+]
+ITEM = f"<li>{LINK}</li>"
+PAGE_HEADS = [
+    f"<nav><ul>{ITEM * 3}</ul></nav>", f"<nav><ul>{ITEM * 9}</ul></nav>", f"<header><div>{{2}}</div>{LINK}</header>", f'<div class="menu">{LINK} {LINK}</div>',
+    f"<ul>{ITEM * 6}</ul>", f'<header><div class="nav"><ul>{ITEM * 12}</ul></div></header>', "",
+]
+PAGE_FEET = ["<footer>{0}</footer>", f"<footer><p>{{2}}</p>{LINK}</footer>", "<div>© 2021 {2}</div>", "<div><p>Copyright {2} All rights reserved.</p></div>", '<div class="footer">{0}</div>', ""]
+FRAMES = [
+    "<article data-main>{}</article>", "<main data-main>{}</main>", '<div class="content" data-main>{}</div>', "<main><article data-main>{}</article></main>",
+    "<div><div><article data-main>{}</article></div></div>", '<div class="wrapper"><div id="main" data-main>{}</div></div>', "<div><section data-main>{}</section></div>", "<div data-main>{}</div>",
+    *(f'<div class="{name}" data-main>{{}}</div>' for name in MAIN_NAMES),
+]
+
+
+def _mixed(number: int) -> str:
+    """A page with an article of random parts, some of which don't belong to it."""
+    rng = random.Random(number)
+    fill = lambda part: part.format(*rng.sample(SENTENCES, 2), *sorted(rng.sample(SENTENCES, 2), key=len))
+    parts = [*rng.choices(TEXT_PARTS, k=rng.randrange(2, 7)), *rng.choices(OTHER_PARTS, k=rng.randrange(5)), TEXT_PARTS[number % 3]]
+    rng.shuffle(parts)
+    article = "<h1>{2}</h1>" * (number % 4 > 0) + "".join(parts) if number % 9 else "{0} {1}<br>{3} {1}" + rng.choice(OTHER_PARTS)
+    beside = "".join(rng.choices(OTHER_PARTS, k=number % 3))
+    return f"<html><body>{fill(rng.choice(PAGE_HEADS))}{FRAMES[number % len(FRAMES)].format(fill(article))}{fill(beside)}{fill(rng.choice(PAGE_FEET))}</body></html>"
+
+
 LABELLED_PAGES = [
+    *(_mixed(number) for number in range(100)),
     *(_site(number, other) for number, other in enumerate(OTHER_NAMES)),
     """<html><body><header class="site-header"><a href="/">Daily Post</a><p>News since 1902</p></header>
     <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li><li><a href="/c">Sport</a></li></ul></nav>

@@ -1,8 +1,8 @@
 """The main text of web pages, by a graphical model on the tree of their elements.
 
 Every block element is either part of the main text or not. How likely that is
-depends on its tag, its class names and its own text, and on whether its parent
-is. These potentials are learnt from labelled pages. On a tree, sum-product
+depends on its tag, its class names and its own text, each weighed apart for elements
+inside and outside of main text. These potentials are learnt from labelled pages. On a tree, sum-product
 message passing is exact: one pass from the leaves up and one from the root down
 give each element's probability given the whole page.
 """
@@ -14,7 +14,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
-from math import exp, log
+from math import exp, log, log1p
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,8 @@ UNSHOWN = frozenset("head iframe noscript object script select style svg templat
 SIBLINGS = {t: group for group in ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for t in group}
 CONTAINERS = frozenset("ol ul menu dl table".split())
 NAMES = re.compile("[a-z]+")
+LONG_TEXT = 80
+RIGHTS = re.compile(r"©|\(c\) ?\d{4}|copyright|all rights reserved", re.IGNORECASE)
 
 
 @dataclass
@@ -44,6 +46,9 @@ class Node:
     main: bool = False
     chars: int = 0
     linked: int = 0
+    rights: bool = False
+    held: int = 0
+    held_linked: int = 0
 
 
 @dataclass
@@ -62,6 +67,10 @@ class Page(HTMLParser):
         self.fresh = True
         self.feed(self.html)
         self.close()
+        for node in reversed(self.nodes[1:]):
+            parent = self.nodes[node.parent]
+            parent.held += node.chars + node.held
+            parent.held_linked += node.linked + node.held_linked
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -114,6 +123,7 @@ class Page(HTMLParser):
             node = self.nodes[at]
             node.chars += len(text)
             node.linked += len(text) * bool(self.links)
+            node.rights = node.rights or bool(RIGHTS.search(text))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,61 +137,77 @@ class Page(HTMLParser):
 
 
 def traits(node: Node) -> list[str]:
-    """What is known of an element by itself."""
+    """What is known of an element by itself: its tag, names, how much unlinked text it has or holds, and whether it claims rights."""
+    if not node.chars:
+        return [*node.traits, "holds links" if node.held_linked > 0.6 * node.held else "holds text"] if node.held else node.traits
     if node.linked > 0.6 * node.chars:
         return [*node.traits, "all links"]
-    return [*node.traits, "text"] if node.chars else node.traits
+    size = "long text" if node.chars - node.linked > LONG_TEXT else "text"
+    return [*node.traits, size, *["rights"] * node.rights]
+
+
+def softplus(x: float) -> float:
+    return max(x, 0.0) + log1p(exp(-abs(x)))
+
+
+def chance(x: float) -> float:
+    return 1 / (1 + exp(-max(-300.0, min(300.0, x))))
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Log-odds of being main text: of the root, under an ordinary or a main-text parent, and of each trait."""
+    """How much each trait speaks for main text: of any element, of one inside main text, and of one outside.
+
+    What is not main text has no weight of its own, whatever stands around it. So an
+    unwanted element says nothing against its parent, while a paragraph speaks for it.
+    """
 
     root: float
-    under: tuple[float, float]
-    traits: dict[str, float]
+    traits: dict[str, tuple[float, float, float]]
+
+    def weigh(self, node: Node) -> tuple[float, float]:
+        """The log-odds of ``node`` outside and inside main text, before looking at what it holds."""
+        any_, out, in_ = (sum(w) for w in zip((0.0, 0.0, 0.0), *(self.traits[t] for t in traits(node) if t in self.traits), strict=True))
+        return any_ + out, any_ + in_
 
-    def probabilities(self, page: Page) -> list[float]:
-        """Each element's probability of being main text, given the whole page."""
+    def probabilities(self, page: Page) -> tuple[list[float], list[tuple[float, float]]]:
+        """Each element's probability of being main text given the whole page, and how it splits into outside and inside a main parent."""
         nodes = page.nodes
-        own = [sum(self.traits.get(t, 0.0) for t in traits(n)) for n in nodes]
-        yes = [1 / (1 + exp(-x)) for x in self.under]
-        up, sent = own[:], [0.0] * len(nodes)  # all messages are log-odds
+        own = [self.weigh(n) for n in nodes]
+        held, sent = [0.0] * len(nodes), [0.0] * len(nodes)  # all messages are log-odds
         for k in range(len(nodes) - 1, 0, -1):
-            odds = exp(max(-300.0, min(300.0, up[k])))
-            no_, yes_ = (p * odds + 1 - p for p in yes)
-            sent[k] = log(yes_ / no_)
-            up[nodes[k].parent] += sent[k]
-        full = up[:]
-        full[0] += self.root
+            out, in_ = own[k]
+            sent[k] = softplus(in_ + held[k]) - softplus(out + held[k])
+            held[nodes[k].parent] += sent[k]
+        full, split = [self.root + held[0]], [(chance(self.root + held[0]), 0.0)]
         for k in range(1, len(nodes)):
-            above = 1 / (1 + exp(-max(-300.0, min(300.0, full[nodes[k].parent] - sent[k]))))
-            prior = above * yes[1] + (1 - above) * yes[0]
-            full[k] = up[k] + log(prior / (1 - prior))
-        return [1 / (1 + exp(-max(-300.0, min(300.0, x)))) for x in full]
+            above = chance(full[nodes[k].parent] - sent[k])
+            out, in_ = (log(max(share, 1e-300)) + w + held[k] for share, w in zip((1 - above, above), own[k], strict=True))
+            full.append(max(out, in_) + log1p(exp(-abs(out - in_))))
+            split.append((chance(full[k]) * chance(out - in_), chance(full[k]) * chance(in_ - out)))
+        return [chance(x) for x in full], split
 
 
-def train(labelled: list[str], rounds: int = 300, decay: float = 0.002) -> ContentModel:
+def train(labelled: list[str], rounds: int = 120, decay: float = 0.002) -> ContentModel:
     """A model from pages with marked main text.
 
-    How likely main text is under each kind of parent is counted. The weights of
-    the traits then climb the likelihood of the labels: its slope is the
-    difference between the labels and the probabilities that message passing gives.
+    The weights climb the likelihood of the labels: its slope is the difference
+    between the labels and the probabilities that message passing gives.
     """
     pages = [Page(html) for html in labelled]
-    steps = Counter((p.nodes[n.parent].main, n.main) for p in pages for n in p.nodes[1:])
-    odds = lambda parent: log((steps[parent, True] + 1) / (steps[parent, False] + 1))
     held = Counter(t for p in pages for n in p.nodes for t in traits(n))
-    weights = dict.fromkeys(held, 0.0)
-    model = ContentModel(root=-5.0, under=(odds(False), odds(True)), traits=weights)
+    weights = dict.fromkeys(held, (0.0, 0.0, 0.0))
+    model = ContentModel(root=-5.0, traits=weights)
     for _ in range(rounds):
-        slope = Counter()
+        slope = {t: [0.0, 0.0] for t in held}
         for page in pages:
-            for node, chance in zip(page.nodes, model.probabilities(page), strict=True):
+            for node, (out, in_) in zip(page.nodes, model.probabilities(page)[1], strict=True):
+                inside = node.parent >= 0 and page.nodes[node.parent].main
                 for trait in traits(node):
-                    slope[trait] += node.main - chance
-        for trait in weights:
-            weights[trait] += slope[trait] / (1 + held[trait]) - decay * weights[trait]
+                    slope[trait][0] += (node.main and not inside) - out
+                    slope[trait][1] += (node.main and inside) - in_
+        for trait, (out, in_) in slope.items():
+            weights[trait] = tuple(w + d / (1 + held[trait]) - decay * w for w, d in zip(weights[trait], (out + in_, out, in_), strict=True))
     return model
 
 
@@ -193,8 +219,8 @@ def default_model() -> ContentModel:
 def main_text(html: str, model: ContentModel) -> str:
     """The blocks of main text in page order, one to a line; empty if there is none."""
     page = Page(html)
-    chance = model.probabilities(page)
-    return "\n".join(text for at, text in page.blocks() if chance[at] > 0.5)
+    sure, _ = model.probabilities(page)
+    return "\n".join(text for at, text in page.blocks() if sure[at] > 0.5)
 
 
 def extracted(html: Column, model: ContentModel | None = None) -> Column:
