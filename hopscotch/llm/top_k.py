@@ -3,18 +3,19 @@
 Vectors get one more coordinate that makes all of them equally long. Then the
 largest inner product means the smallest distance, and the triangle inequality
 holds. Queries and vectors are grouped by their nearest pivot. From a small
-summary of every cell follows how far the k-th neighbour of any query of a cell can
-be, and so which vectors each group of queries needs. Only these are sent
-there, and each group is solved locally with exact integer scores.
+summary of every cell follows how far the k-th neighbour of a query can be, and
+so which cells may hold it. The queries, far fewer than the vectors, are sent to
+these cells only, and each part of a cell is searched locally with exact integer scores.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,10 @@ from hopscotch.llm.tables import stored
 
 #: Numbers up to here are exact in floating point.
 EXACT = 2.0**53
-QUERIES_PER_BLOCK = 2048
+#: So many queries and vectors are compared at once.
+QUERIES_PER_BLOCK, VECTORS_PER_PART = 512, 16_384
+#: Pivots are chosen among so many vectors each.
+SAMPLE_PER_PIVOT = 32
 
 
 def matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -59,117 +63,134 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def needed_distances(pivots: np.ndarray, reach: np.ndarray, nearest: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query cell and vector cell: the least and greatest distance from its own pivot at which a vector may count.
+def spread_pivots(sample: np.ndarray, n: int) -> np.ndarray:
+    """``n`` rows far from each other: each one the farthest from those before it. Fewer if the others repeat them."""
+    chosen = sample[:1]
+    apart = np.full(len(sample), np.inf)
+    while 0 < len(chosen) < n:
+        apart = np.minimum(apart, ((sample - chosen[-1]) ** 2).sum(1))
+        if apart.max() <= 0:
+            break
+        chosen = np.vstack([chosen, sample[apart.argmax()]])
+    return chosen
 
-    ``reach``: the greatest distance of a query from its cell's pivot, or -1 for cells without queries.
-    ``nearest``: per cell, the distances from the pivot of its vectors closest to it.
-    One neighbour more than ``k`` is allowed for, since a query doesn't count itself.
+
+def needed_cells(from_pivots: np.ndarray, pivots: np.ndarray, nearest: list[np.ndarray], radius: np.ndarray, k: int) -> np.ndarray:
+    """Which cells may hold one of the ``k`` nearest neighbours of each query: one row for each query.
+
+    ``from_pivots``: distances of the queries from all pivots. ``nearest``: for each cell, how far its vectors closest to
+    the pivot are from it. ``radius``: how far its farthest one is, -1 for empty cells. One neighbour more than ``k`` is
+    allowed for, since a query doesn't count itself.
     """
-    between = np.sqrt(np.maximum(((pivots[:, None] - pivots[None]) ** 2).sum(-1), 0))
-    low, high = np.full_like(between, np.inf), np.full_like(between, -np.inf)
-    for i in np.flatnonzero(reach >= 0):
-        farthest = np.sort(np.concatenate([reach[i] + between[i, j] + near for j, near in enumerate(nearest)]))
-        bound = farthest[k] if len(farthest) > k else np.inf
-        slack = 1e-6 * (1 + between.max() + reach[i])
-        low[i] = between[i] - reach[i] - bound - slack
-        high[i] = between[i] + reach[i] + bound + slack
-    return low, high
+    at_most = np.sort(np.hstack([from_pivots[:, [j]] + near for j, near in enumerate(nearest)]), axis=1)
+    bound = at_most[:, k] if at_most.shape[1] > k else np.full(len(from_pivots), np.inf)
+    # A vector is at least as far away as its cell's ball, and as the border between its cell and the query's own.
+    own = from_pivots.argmin(1)
+    between = np.sqrt(np.maximum(((pivots[own][:, None] - pivots[None]) ** 2).sum(-1), 0))
+    border = (from_pivots**2 - from_pivots.min(1, keepdims=True) ** 2) / (2 * np.maximum(between, 1e-12))
+    least = np.maximum(from_pivots - radius, border)
+    slack = 1e-6 * (1 + from_pivots.max(1, initial=0))
+    return (least <= (bound + slack)[:, None]) & (radius >= 0)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 16) -> DataFrame:
     """The ``k`` highest inner products of each query with all other rows: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``vectors`` has ``vec_id`` and ``vector`` (whole numbers, no nulls inside). Rows without either take no
-    part. Ties go to the smaller ``vec_id``; where there are fewer than ``k`` rows, all are returned. Shorter vectors
-    count as filled up with zeros. Rows with the query's own id are left out. The pivots are ``pivots`` vectors
-    picked by a hash of their id; they decide how much is sent about, never what is found.
+    ``vectors`` has ``vec_id`` and ``vector`` (whole numbers, no nulls inside); other columns are only read by ``is_query``.
+    Rows without either take no part. Ties go to the smaller ``vec_id``; where there are fewer than ``k`` other rows, all are
+    returned. Shorter vectors count as filled up with zeros. Rows that share an id are different vectors: as queries each gets
+    its own ranks, and each may be a neighbour of the others. The pivots are picked from a sample by a hash of the ids; they
+    decide how much is sent about, never what is found.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"), is_query.alias("asks"))
-    vectors = vectors.where("vec_id is not null and vector is not null")
+    vectors = vectors.where("vec_id is not null and vector is not null").withColumn("row", F.monotonically_increasing_id())
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     width, longest = vectors.agg(F.max(F.size("vector")), F.max(norm)).first()
     width, longest = width or 0, longest or 0.0
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").toArrow()["vector"].combine_chunks()
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(pivots * SAMPLE_PER_PIVOT).select("vector").toArrow()
     lifted = lambda rows: np.sqrt(np.maximum(longest - (rows**2).sum(1), 0))
-    centre = matrix(chosen, width)
-    centre = np.hstack([centre, lifted(centre)[:, None]])
+    sampled = matrix(sample["vector"].combine_chunks(), width)
+    centre = spread_pivots(np.hstack([sampled, lifted(sampled)[:, None]]), pivots)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = matrix(batch.column("vector"), width)
-            near, near_query = distances(rows, lifted(rows), centre), distances(rows, np.zeros(len(rows)), centre)
-            cells = [near.argmin(1), near.min(1), near_query.argmin(1), near_query.min(1)]
-            names = [*batch.schema.names, "cell", "far", "query_cell", "query_far"]
-            yield pa.record_batch([*batch.columns, *map(pa.array, cells)], names)
-
-    placed = stored(
-        vectors.mapInArrow(
-            assign, "vec_id long, vector array<double>, asks boolean, cell long, far double, query_cell long, query_far double"
-        )
-        if len(centre)
-        else vectors.selectExpr("*", "0L cell", "0D far", "0L query_cell", "0D query_far"),
-        "top-k-cells",
-    )
-    queries = placed.where("asks")
+            near = distances(rows, lifted(rows), centre)
+            cells = [pa.array(near.argmin(1)), pa.array(near.min(1))]
+            yield pa.record_batch([*batch.columns, *cells], [*batch.schema.names, "cell", "far"])
+
+    schema = "vec_id long, vector array<double>, asks boolean, row long, cell long, far double"
+    placed = stored(vectors.mapInArrow(assign, schema) if len(centre) else vectors.selectExpr("*", "0L cell", "0D far"), "top-k-cells")
     closest = Window.partitionBy("cell").orderBy("far")
     near = placed.select("cell", "far", F.row_number().over(closest).alias("n")).where(F.col("n") <= k + 1).toPandas()
-    asked = queries.groupBy("query_cell").agg(F.max("query_far").alias("reach"), F.count(F.lit(1)).alias("n")).toPandas()
-    reach, blocks = np.full(len(centre), -1.0), np.zeros(len(centre), int)
-    reach[asked["query_cell"]] = asked["reach"]
-    blocks[asked["query_cell"]] = -(-asked["n"] // QUERIES_PER_BLOCK)
-    low, high = needed_distances(centre, reach, [near["far"][near["cell"] == j].to_numpy() for j in range(len(centre))], k)
-
+    nearest = [near["far"][near["cell"] == j].to_numpy() for j in range(len(centre))]
+    radius, parts = np.full(len(centre), -1.0), np.zeros(len(centre), int)
+    for cell, far, n in placed.groupBy("cell").agg(F.max("far"), F.count(F.lit(1))).collect():
+        radius[cell], parts[cell] = far, -(-n // VECTORS_PER_PART)
     kind = np.int16 if longest < 2.0**30 else np.float64  # no component is above the vector's length
 
-    def pack(ids: np.ndarray, rows: np.ndarray) -> list[bytes]:
-        return [ids.astype(np.int64).tobytes(), rows.astype(kind).tobytes()]
-
-    def unpack(rows: bytes, n: int) -> np.ndarray:
-        return np.frombuffer(rows, kind).reshape(n, width).astype(np.float64)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of the vectors that each block of queries needs."""
-        for batch in batches:
-            ids, rows = batch.column("vec_id").to_numpy(), matrix(batch.column("vector"), width)
-            cell, far = batch.column("cell").to_numpy(), batch.column("far").to_numpy()
-            for i in np.flatnonzero(blocks):
-                need = (far >= low[i, cell]) & (far <= high[i, cell])
-                if need.any():
-                    packed = pack(ids[need], rows[need])
-                    for block in range(blocks[i]):
-                        yield pa.record_batch([pa.array([int(i)]), pa.array([block]), *([x] for x in packed)], ["cell", "block", "ids", "rows"])
-
-    def gather(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["vec_id"].to_numpy()
-        rows = matrix(pa.array(group["vector"], pa.list_(pa.float64())), width)
-        return pd.DataFrame([[group["cell"].iloc[0], group["block"].iloc[0], *pack(ids, rows)]], columns=["cell", "block", "query_ids", "queries"])
+    def pack(rows: list[tuple[int, int, np.ndarray]]) -> list[pa.Array]:
+        keys, ids, values = zip(*rows, strict=True)
+        return [pa.array([x]) for x in (np.array(keys, np.int64).tobytes(), np.array(ids, np.int64).tobytes(), np.array(values, kind).tobytes())]
+
+    def unpack(keys: bytes, ids: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys = np.frombuffer(keys, np.int64)
+        return keys, np.frombuffer(ids, np.int64), np.frombuffer(values, kind).reshape(len(keys), width).astype(np.float64)
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return batch.column("row").to_numpy(), batch.column("vec_id").to_numpy(), matrix(batch.column("vector"), width)
+
+    def parts_of_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors in blocks, each for one part of a cell."""
+        waiting, sent = defaultdict(list), TaskContext.get().partitionId()
+        for batch in [*batches, None]:
+            if batch is not None:
+                for cell, *row in zip(batch.column("cell").to_pylist(), *read(batch), strict=True):
+                    waiting[cell].append(row)
+            for cell in [c for c, rows in waiting.items() if batch is None or len(rows) >= VECTORS_PER_PART]:
+                rows = waiting.pop(cell)
+                yield pa.record_batch([pa.array([cell]), pa.array([sent % int(parts[cell])]), *pack(rows)], ["cell", "part", "keys", "ids", "vectors"])
+                sent += 1
+
+    def queries_for_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The queries in blocks, each for one cell that may hold a neighbour."""
+        waiting = defaultdict(list)
+        for batch in [*batches, None]:
+            if batch is not None and len(batch):
+                keys, ids, rows = read(batch)
+                needed = needed_cells(distances(rows, np.zeros(len(rows)), centre), centre, nearest, radius, k)
+                for at, cell in np.argwhere(needed):
+                    waiting[int(cell)].append((keys[at], ids[at], rows[at]))
+            for cell in [c for c, rows in waiting.items() if batch is None or len(rows) >= QUERIES_PER_BLOCK]:
+                rows = waiting.pop(cell)
+                for start in range(0, len(rows), QUERIES_PER_BLOCK):
+                    block = pack(rows[start : start + QUERIES_PER_BLOCK])
+                    yield pa.record_batch([pa.array([cell]), pa.array([int(parts[cell])]), *block], ["cell", "parts", "query_keys", "query_ids", "queries"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, asking = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                scores = exact_scores(unpack(row["queries"], len(asking)), unpack(row["rows"], len(ids)))
+            for block in range(len(batch)):
+                *vectors_, query_keys, query_ids, queries = (c[block].as_py() for c in batch.columns)
+                (keys, ids, rows), (asking, asking_ids, asked) = unpack(*vectors_), unpack(query_keys, query_ids, queries)
                 found = []
-                for query, line in zip(asking, scores, strict=True):
-                    others = ids != query
+                for key, query, line in zip(asking, asking_ids, exact_scores(asked, rows), strict=True):
+                    others = np.flatnonzero(keys != key) if (keys == key).any() else slice(None)
                     own, line = ids[others], line[others]
                     at = best(own, line, k)
-                    found.append((np.full(len(at), query), own[at], line[at].astype(np.int64)))
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
-
-    block = F.pmod(F.xxhash64("vec_id"), F.element_at(F.array(*[F.lit(max(1, int(b))) for b in blocks] or [F.lit(1)]), F.col("query_cell").cast("int") + 1))
-    asking = (
-        queries.select(F.col("query_cell").alias("cell"), block.alias("block"), "vec_id", "vector")
-        .groupBy("cell", "block")
-        .applyInPandas(gather, "cell long, block long, query_ids binary, queries binary")
+                    found.append((np.full(len(at), key), np.full(len(at), query), own[at], line[at].astype(np.int64)))
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["row", "query_id", "vec_id", "score"])
+
+    packed = "keys binary, ids binary, vectors binary"
+    searched = placed.select("row", "vec_id", "vector", "cell").mapInArrow(parts_of_cells, f"cell long, part long, {packed}")
+    asking = placed.where("asks").select("row", "vec_id", "vector").mapInArrow(
+        queries_for_cells, "cell long, parts long, query_keys binary, query_ids binary, queries binary"
     )
-    sent = placed.select("vec_id", "vector", "cell", "far").mapInArrow(send, "cell long, block long, ids binary, rows binary")
-    ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    ranked = Window.partitionBy("row").orderBy(F.col("score").desc(), "vec_id")
     return (
-        sent.join(asking, ["cell", "block"])
-        .select("ids", "rows", "query_ids", "queries")
-        .mapInArrow(solve, "query_id long, vec_id long, score long")
+        searched.join(asking, ["cell", "part"])
+        .select("keys", "ids", "vectors", "query_keys", "query_ids", "queries")
+        .mapInArrow(solve, "row long, query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

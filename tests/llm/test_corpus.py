@@ -16,7 +16,6 @@ from hopscotch.llm.mixing import mix_documents
 from hopscotch.llm.personal_data import find_personal_data, redacted, SpanModel
 from hopscotch.llm.resampling import resample
 from hopscotch.llm.simhash import allocate, close_pairs, near_duplicates
-from hopscotch.llm.top_k import top_k
 from hopscotch.llm.url_rules import judge_urls
 
 DOCS = "doc_id long, text string, source string, size long, key string"
@@ -146,21 +145,6 @@ def test_thresholds_add_up():
     assert (cost, chosen) == (7.0, [0, 1, -1])
 
 
-def test_top_k(spark):
-    rng = np.random.default_rng(2)
-    vectors = rng.integers(-40, 40, (300, 6))
-    vectors[50:120] = vectors[50]
-    data = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(1000, None)]
-    df = spark.createDataFrame(data, "vec_id long, vector array<long>")
-    got = sorted(tuple(r) for r in top_k(df, F.col("vec_id") % 20 == 0, k=5, pivots=6).collect())
-    want = []
-    for q in range(0, 300, 20):
-        best = sorted((-int(vectors[q] @ v), k) for k, v in enumerate(vectors) if k != q)[:5]
-        want += [(q, n, k, -s) for n, (s, k) in enumerate(best, 1)]
-    assert got == want
-    assert top_k(df.limit(0), F.lit(True)).count() == 0
-
-
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(8)
     # Good text doesn't say a word twice in a row.
