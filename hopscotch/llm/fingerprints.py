@@ -15,13 +15,13 @@ sections:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopscotch.llm.tables import stored
-from hopscotch.operators.sizing import join_small
 
 RUN_WORDS = 5
 EXACT_SUMS, EXACT_MASK = 4, (1 << 62) - 1
@@ -31,7 +31,7 @@ LANE_BITS, LANE_NUMBERS = 32, 32
 RUNS_AT_ONCE = 127
 ONE_PER_BYTE = 0x0101010101010101
 BYTE_PER_LANE = 0x000000FF000000FF
-IDS_PER_CELL = 256
+ROWS_PER_CELL, MAX_CELLS, BORDERS_PER_GROUP = 256, 65_536, 256
 
 
 def fingerprint(text: Column) -> Column:
@@ -112,30 +112,42 @@ def likeness(a: Column, b: Column, lanes_a: Column, lanes_b: Column) -> Column:
     return F.when(a == b, 1.0).when(both == 0, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / both))
 
 
+def in_cells(docs: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+    """``docs`` with their place in the order of ids, ``at``, and a ``cell`` of neighbours in that order.
+
+    The borders between cells are counted, so cells are even whatever the ids are: one far from the
+    others changes nothing, and rows that share an id are dealt into several cells, in the order of a hash
+    of their text. There are at most about ``MAX_CELLS``; with very many documents the cells grow.
+    """
+    row = F.xxhash64(F.monotonically_increasing_id())
+    docs = docs.withColumn("at", F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text"), row.alias("row")))
+    docs = stored(docs, "fingerprint-order")  # a row keeps its place however often it is read
+    step = max(rows_per_cell, -(-docs.count() // MAX_CELLS))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    ordered = docs.select("at").repartitionByRange("at").sortWithinPartitions("at").withColumn("place", place)
+    borders = sorted((tuple(r) for r in ordered.where(F.col("place") % step == 0).select("at.*").collect()), key=lambda b: (b[0] is not None, b))
+    # Each document looks for its border among the first ones of groups, then in its group.
+    groups = [borders[k : k + BORDERS_PER_GROUP] for k in range(0, len(borders), BORDERS_PER_GROUP)]
+    kind = "array<struct<id: long, text: long, row: long>>"
+    table = docs.sparkSession.createDataFrame([(k, g) for k, g in enumerate(groups, 1)], f"group int, borders {kind}")
+    firsts = F.from_json(F.lit(json.dumps([dict(zip(("id", "text", "row"), g[0], strict=True)) for g in groups])), kind)
+    before = lambda borders_: F.size(F.filter(borders_, lambda b: b <= F.col("at")))
+    found = docs.withColumn("group", F.greatest(before(firsts), F.lit(1))).join(F.broadcast(table), "group")
+    return found.withColumn("cell", F.col("group") * BORDERS_PER_GROUP + before(F.col("borders"))).drop("group", "borders")
+
+
 def with_following(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) dealt into ``cell``s of consecutive ids, for looking at the next document.
+    """``docs`` (``doc_id``, ``text``) in cells of neighbours, for looking at the next document.
 
     The first document of each cell is added to the cell before it (that of the
     very first cell to the last one) as a ``guest``, so the next document of every other
     row is in the same cell. Each text moves once.
     """
-    bounds = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    low, high, count = bounds[0] or 0, bounds[1] or 0, max(1, bounds[2])
-    width = -(-(high - low + 1) // count) * IDS_PER_CELL
-    at = F.coalesce("doc_id", F.lit(low - 1))
-    docs = docs.withColumn("at", at).withColumn("cell", F.floor((F.col("at") - low) / width))
+    docs = in_cells(docs)
     cells = stored(docs.groupBy("cell").agg(F.min("at").alias("at")), "fingerprint-cells")
-    # The cell before each cell, by way of groups of cells, so that no task sees all of them.
-    group = F.floor(F.col("cell") / 4096)
-    ends = cells.groupBy(group.alias("group")).agg(F.max("cell").alias("end"))
-    last = F.max("end").over(Window.partitionBy())
-    ends = ends.select("group", F.coalesce(F.lag("end").over(Window.orderBy("group")), last).alias("end"))
-    before = (
-        cells.withColumn("group", group)
-        .join(ends, "group")
-        .select("at", F.coalesce(F.lag("cell").over(Window.partitionBy("group").orderBy("cell")), F.col("end")).alias("host"))
-    )
-    hosted = join_small(docs, before, ["at"], "left")
+    in_order = Window.orderBy("cell")  # over the cells only, which are few
+    host = F.coalesce(F.lag("cell").over(in_order), F.max("cell").over(Window.partitionBy()))
+    hosted = docs.join(F.broadcast(cells.select("at", host.alias("host"))), "at", "left")
     own, guest = F.struct("cell", F.lit(False).alias("guest")), F.struct(F.col("host").alias("cell"), F.lit(True).alias("guest"))
     places = F.when(F.col("host").isNull(), F.array(own)).otherwise(F.array(own, guest))
     return hosted.select("doc_id", "text", "at", F.explode(places).alias("place")).select("doc_id", "text", "at", "place.*")
@@ -146,11 +158,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     The edited text has its last quarter of code points replaced by as many from
     the start of the next document, in order of ``doc_id``; the first follows the
-    last. Null texts count as empty; null ids come first. Of repeated ids the
+    last. Null texts count as empty; null ids come first. Of repeated ids a hash of the
     text decides the order. One row per input row; other columns are not read.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("cell").orderBy("guest", "at", "text")
+    order = Window.partitionBy("cell").orderBy("guest", "at")
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 4)"), F.expr("substring(next_text, 1, length(text) div 4)"))
     printed = (
         with_following(docs)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, mix_sources
-from hopscotch.llm.fingerprints import fingerprint, fingerprint_documents, signed_lanes, word_runs
+from hopscotch.llm.fingerprints import fingerprint, fingerprint_documents, in_cells, signed_lanes, word_runs
 from hopscotch.llm.main_text import default_model, main_text
 from hopscotch.llm.mixing import mix_documents
 from hopscotch.llm.personal_data import find_personal_data, redacted, SpanModel
@@ -74,6 +74,14 @@ def test_fingerprints(spark, rows):
     assert fingerprint_documents(turned.limit(0)).count() == 0
 
 
+def test_cells_stay_even(spark):
+    ids = [*range(2000), 10**12, *[5] * 1500, *[None] * 300]
+    docs = spark.createDataFrame([(i, "same" if k % 2 else f"text {k}") for k, i in enumerate(ids)], "doc_id long, text string")
+    sizes = [r["count"] for r in in_cells(docs, rows_per_cell=100).groupBy("cell").count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) <= 200 and len(sizes) >= len(ids) / 100
+    assert fingerprint_documents(docs).count() == len(ids)
+
+
 def test_likeness_of_copies_with_a_word_more_or_less(spark):
     rng = random.Random(5)
     words = [f"w{rng.randrange(5000)}" for _ in range(300)]
