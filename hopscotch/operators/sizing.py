@@ -104,3 +104,8 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"join type {how!r} is not supported")
     return join_hot_split(big, per_key, on, find_hot_keys(big, on, min_hot_rows, max_hot_keys), how)
+
+
+def join_counted(big: DataFrame, per_key: DataFrame, n: int, on: Sequence[str], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with a one-row-per-key table whose ``n`` rows are known: broadcast if few, else skew-safe."""
+    return big.join(F.broadcast(per_key), list(on)) if n <= max_rows else skew_safe_join(big, per_key, on)
