@@ -63,5 +63,7 @@ class FinishedFolders:
         schema = "step long, folder string, rows long, note string"
         try:
             return sorted(self.spark.read.schema(schema).parquet(f"{self.root}/finished").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # nothing has finished yet
+                raise
             return []
