@@ -2,7 +2,7 @@
 
 import pytest
 
-from hopscotch.operators.closure import STRATEGIES, RoundLimitExceeded, transitive_closure
+from hopscotch.operators.closure import DEFAULT_SMALL_ROUND_ROWS, STRATEGIES, RoundLimitExceeded, transitive_closure
 from tests.helpers import bfs_distances
 
 # name: (edges, pairs, growth of the linear strategies, growth of doubling)
@@ -85,6 +85,14 @@ def test_broadcast_falls_back_beyond_bound(spark):
     assert c.pairs.count() == 10
 
 
+def test_edges_too_many_for_the_driver_are_not_broadcast(spark):
+    n = DEFAULT_SMALL_ROUND_ROWS + 1
+    edges = spark.range(n).selectExpr("id as src", "-1 - id as dst")
+    c = transitive_closure(edges, strategy="broadcast")
+    assert not c.broadcast_used and c.notes
+    assert (c.rounds, c.new_per_round) == (1, [n, 0])
+
+
 def test_resume_gives_same_closure(spark, scratch):
     edges = _edges(spark, GRAPHS["chain9"][0] + [(9, 1)])
     work = f"{scratch}/work"
