@@ -30,6 +30,15 @@ def test_hops_that_move_only_sketches_count(spark):
     assert neighbourhood_function(leaves.union(chain.limit(1))).hop_histogram().count() == 1
 
 
+def test_rounds_store_only_what_can_still_move(spark, scratch):
+    apart = spark.range(1000, 3000).selectExpr("id as src", "-id as dst")
+    chain = spark.range(1, 8).selectExpr("id as src", "id + 1 as dst")
+    found = neighbourhood_function(apart.union(chain), work_dir=f"{scratch}/sketches")
+    assert [row["estimated_pairs"] for row in found.hop_histogram().orderBy("hops").collect()] == [2007, 2013, 2018, 2022, 2025, 2027, 2028]
+    steps = spark.read.parquet(f"{scratch}/sketches/steps/*").where("not open").groupBy("hop").count()
+    assert dict(steps.collect()) == {1: 2007, 2: 6, 3: 5, 4: 4, 5: 3, 6: 2, 7: 1}
+
+
 def test_estimates_within_ten_percent(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     links = spark.read.parquet(f"{tables}/links.parquet")
