@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from hopscotch.operators.closure import transitive_closure
-from hopscotch.operators.sketches import neighbourhood_function
+from hopscotch.operators import sketches
+from hopscotch.operators.sketches import merged_sketch, neighbourhood_function
 from hopscotch.plans import reachability as reach
 from tests.helpers import bfs_distances
 
@@ -39,6 +40,21 @@ def test_rounds_store_only_what_can_still_move(spark, scratch):
     assert dict(steps.collect()) == {1: 2007, 2: 6, 3: 5, 4: 4, 5: 3, 6: 2, 7: 1}
 
 
+def test_sketches_that_rest_for_some_hops(spark, monkeypatch):
+    # With 16 registers, a new peer often leaves a sketch as it is, and a later one moves it.
+    trunk = spark.range(1, 30).selectExpr("id as src", "id + 1 as dst")
+    leaves = spark.range(1, 31).selectExpr("id as src", "explode(sequence(id * 100, id * 100 + id % 7)) as dst")
+    back = spark.createDataFrame([(12, 3), (30, 21)], "src long, dst long")
+    edges = trunk.union(leaves).union(back)
+    reached = transitive_closure(edges, strategy="doubling").pairs.groupBy("src").agg(F.hll_sketch_agg("dst", 4).alias("s"))
+    exact = {r["src"]: r["n"] for r in reached.select("src", F.hll_sketch_estimate(merged_sketch(F.col("s"), F.col("s"))).alias("n")).collect()}
+    for few in (sketches.MAX_BROADCAST_ROWS, 0):
+        monkeypatch.setattr(sketches, "MAX_BROADCAST_ROWS", few)
+        found = neighbourhood_function(edges, lg_k=4)
+        assert {r["peer"]: r["estimated_reachable"] for r in found.reach_counts().where("peer <= 30").collect()} == exact
+        assert found.sums[-1] == sum(exact.values())
+
+
 def test_estimates_within_ten_percent(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     links = spark.read.parquet(f"{tables}/links.parquet")
