@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -37,6 +38,54 @@ class StoredTables:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{group}/*")
 
 
+class BucketedTable:
+    """A table that grows step by step, its rows dealt into buckets by some columns.
+
+    Joins with rows dealt out the same way don't shuffle it, however often it is read. Each
+    step has a folder of its own. The catalog knows the table only until it is closed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, by: Sequence[str], n_buckets: int):
+        self.spark = spark
+        self.columns = schema.fieldNames()
+        self.by = list(by)
+        self.n_buckets = n_buckets
+        self.name = f"hopscotch_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        buckets = ", ".join(f"`{c}`" for c in by)
+        spark.sql(
+            f"CREATE TABLE {self.name} ({columns}, _step INT) USING parquet PARTITIONED BY (_step) "
+            f"CLUSTERED BY ({buckets}) INTO {n_buckets} BUCKETS LOCATION {_quoted(f'{root}/{self.name}')}"
+        )
+
+    def attach(self, step: int, folder: str) -> None:
+        """Keep the rows of a step in ``folder``, which may hold them already."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (_step = {step}) LOCATION {_quoted(folder)}")
+
+    def put(self, df: DataFrame, step: int, folder: str) -> int:
+        """Store the rows of a step in ``folder``, and return their number."""
+        self.attach(step, folder)
+        seen = Observation()
+        counted = df.select(*self.columns).observe(seen, F.count(F.lit(1)).alias("n"))
+        counted.withColumn("_step", F.lit(step)).write.insertInto(self.name)
+        return int(seen.get["n"])
+
+    def dealt(self, df: DataFrame, *by: str) -> DataFrame:
+        """``df`` dealt out like the table, by the columns ``by`` in place of the table's own."""
+        return df.repartition(self.n_buckets, *(by or self.by))
+
+    def steps(self, first: int, last: int) -> DataFrame:
+        return self.spark.table(self.name).where(F.col("_step").between(first, last)).select(*self.columns)
+
+    def close(self) -> None:
+        """Take the table's name out of the catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE {self.name}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class FinishedFolders:
     """Results kept under ``root`` step by step, each step in a fresh folder.
 

@@ -1,7 +1,10 @@
 """Small graphs under every strategy: pairs, growth per round, rounds and limits."""
 
+import re
+
 import pytest
 
+from hopscotch.operators import closure as closure_mod
 from hopscotch.operators.closure import DEFAULT_SMALL_ROUND_ROWS, STRATEGIES, RoundLimitExceeded, transitive_closure
 from tests.helpers import bfs_distances
 
@@ -93,6 +96,24 @@ def test_edges_too_many_for_the_driver_are_not_broadcast(spark):
     assert (c.rounds, c.new_per_round) == (1, [n, 0])
 
 
+def test_rounds_leave_known_pairs_where_they_are(spark):
+    plans = []
+
+    def note(r, new, n, total, seconds):
+        plans.append(new.inputFiles())
+
+    c = transitive_closure(_edges(spark, GRAPHS["chain5"][0]), on_round=note)
+    # Files of buckets end in the number of their bucket.
+    assert plans[0] and all(re.search(r"_\d{5}\.", name) for files in plans for name in files)
+    assert c.pairs.count() == 10
+
+
+def test_hubs(spark, monkeypatch):
+    monkeypatch.setattr(closure_mod, "HUB_EDGES", 2)
+    rows = [(k, 10) for k in range(5)] + [(10, k) for k in range(20, 24)]
+    assert {(r["src"], r["dst"]): r["hops"] for r in transitive_closure(_edges(spark, rows)).pairs.collect()} == bfs_distances(rows)
+
+
 def test_resume_gives_same_closure(spark, scratch):
     edges = _edges(spark, GRAPHS["chain9"][0] + [(9, 1)])
     work = f"{scratch}/work"
