@@ -281,7 +281,7 @@ def transitive_closure(
 
     if resumable and not resume and store.finished.steps():
         raise ValueError(f"{root} holds the rounds of an earlier run; resume it or name another folder")
-    done = f"{strategy} in buckets"
+    done = f"{strategy} in buckets by start" if strategy == "doubling" else f"{strategy} in buckets"
     new_per_round = store.resume(done, distinct_edges(edges, keys)) if resume else []
     notes: list[str] = []
     edge_rows = store.read_edges().count() if new_per_round else store.write_edges(distinct_edges(edges, keys))
@@ -301,12 +301,15 @@ def transitive_closure(
             opened.callback(table.close)
             return table
 
-        by_start = bucketed(e.schema, [*keys, "src"])
-        edge_folder = f"{root}/{by_start.name}/edges"
-        by_start.put(by_start.dealt(e), 0, edge_folder)
-        e = by_start.steps(0, 0)
-        # Dealt out by both ends, the pairs of a vertex that reaches very many others don't meet in one bucket.
-        pairs = bucketed(T.StructType([*schema.fields, e.schema["onward"]]), cols)
+        doubling = strategy == "doubling"
+        if not doubling:
+            by_start = bucketed(e.schema, [*keys, "src"])
+            edge_folder = f"{root}/{by_start.name}/edges"
+            by_start.put(by_start.dealt(e), 0, edge_folder)
+            e = by_start.steps(0, 0)
+        # Doubling joins the known pairs at their start, so they lie by that. For the others they are dealt out by
+        # both ends: then the pairs of a vertex that reaches very many others don't meet in one bucket.
+        pairs = bucketed(T.StructType([*schema.fields, e.schema["onward"]]), [*keys, "src"] if doubling else cols)
         store.attach(pairs)
         if not new_per_round:
             seeded = e if seeds is None else e.join(seeds.select(*keys, "src").distinct(), [*keys, "src"], "left_semi")
@@ -317,20 +320,20 @@ def transitive_closure(
         start = len(new_per_round)
         converged = start > 1 and new_per_round[-1] == 0
         # Paths meet at a vertex that very many edges lead to. Joins can split its rows, but not within buckets.
-        hubs = edge_rows > HUB_EDGES and find_hot_keys(e.where("onward"), [*keys, "dst"], HUB_EDGES) is not None
+        hubs = not doubling and edge_rows > HUB_EDGES and find_hot_keys(e.where("onward"), [*keys, "dst"], HUB_EDGES) is not None
         if hubs:
             e = spark.read.schema(e.schema).parquet(edge_folder)
         for r in () if converged else count(start) if max_rounds is None else range(start, max_rounds + 1):
             began = monotonic()
             known = pairs.steps(0, r - 1)
             last = pairs.steps(r - 1, r - 1)
-            if strategy == "doubling":
+            if doubling:
                 longest = last.where(F.col("onward") & (F.col("hops") == 2 ** (r - 1)))
-                found = _doubled(longest, known, pairs, keys, new_per_round[-1] <= DEFAULT_SMALL_ROUND_ROWS)
+                new = _doubled(longest, known, pairs, keys).where(F.col("hops") > 2 ** (r - 1))
             else:
                 left = (known if strategy == "naive" else last).where("onward")
                 found = _extended(left, e, pairs, keys, use_broadcast, hubs).withColumn("hops", F.lit(r + 1))
-            new = _not_in(known, found, cols)
+                new = _not_in(known, found, cols)
             n = store.write_round(new.withColumn("round", F.lit(r)), r)
             if resumable or resume:
                 store.log(r, n, done)
@@ -385,15 +388,17 @@ def _not_in(known: DataFrame, found: DataFrame, cols: Sequence[str]) -> DataFram
     return marked.join(found.hint("shuffle_hash"), list(cols), "right").where("_known is null").drop("_known")
 
 
-def _doubled(longest: DataFrame, known: DataFrame, pairs: BucketedTable, keys: Sequence[str], small: bool) -> DataFrame:
-    """Pairs up to twice as far apart as the known ones, with their hop counts.
+def _doubled(longest: DataFrame, known: DataFrame, pairs: BucketedTable, keys: Sequence[str]) -> DataFrame:
+    """Pairs up to twice as far apart as the known ones, with their hop counts; those known from the same starts are among them.
 
     ``known`` holds all pairs within ``n`` hops and ``longest`` those exactly
     ``n`` apart. A shortest path of more than ``n`` and at most ``2 n`` hops
     passes one vertex after exactly ``n``, so each is found at its first ``n`` hops.
+    Known pairs lie by their start. There they are joined and grouped with the found ones, and never shuffled.
     """
-    left = F.broadcast(longest) if small else longest
-    lhs = left.select(*keys, "src", F.col("dst").alias("via"), F.col("hops").alias("h1"))
+    lhs = pairs.dealt(longest.select(*keys, "src", F.col("dst").alias("via"), F.col("hops").alias("h1")), *keys, "via")
     rhs = known.select(*keys, F.col("src").alias("via"), "dst", F.col("hops").alias("h2"), "onward")
     joined = lhs.join(rhs, [*keys, "via"]).select(*keys, "src", "dst", (F.col("h1") + F.col("h2")).alias("hops"), "onward")
-    return pairs.dealt(joined).groupBy(*keys, "src", "dst", "onward").agg(F.min("hops").cast("int").alias("hops"))
+    begun = known.join(longest.select(*keys, "src").hint("shuffle_hash"), [*keys, "src"], "left_semi")
+    both = pairs.dealt(joined).unionByName(begun.select(joined.columns))
+    return both.groupBy(*keys, "src", "dst", "onward").agg(F.min("hops").cast("int").alias("hops"))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopscotch.operators import closure as closure_mod
 from hopscotch.operators.closure import DEFAULT_SMALL_ROUND_ROWS, STRATEGIES, RoundLimitExceeded, transitive_closure
@@ -108,6 +109,15 @@ def test_rounds_leave_known_pairs_where_they_are(spark):
     assert c.pairs.count() == 10
 
 
+def test_doubling_keeps_the_pairs_of_a_start_together(spark):
+    c = transitive_closure(_edges(spark, GRAPHS["chain9"][0]), strategy="doubling")
+    buckets = {}
+    for row in c.pairs.select("src", F.input_file_name().alias("file")).collect():
+        buckets.setdefault(row.src, set()).add(re.search(r"_(\d{5})\.", row.file)[1])
+    # So known pairs are joined at their start where they lie.
+    assert len(buckets) == 8 and all(len(found) == 1 for found in buckets.values())
+
+
 def test_hubs(spark, monkeypatch):
     monkeypatch.setattr(closure_mod, "HUB_EDGES", 2)
     rows = [(k, 10) for k in range(5)] + [(10, k) for k in range(20, 24)]
