@@ -1,5 +1,7 @@
 """Reach estimates against exact counts on the small tables and on made-up graphs."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from hopscotch.operators.closure import transitive_closure
@@ -40,6 +42,14 @@ def test_rounds_store_only_what_can_still_move(spark, scratch):
     assert dict(steps.collect()) == {1: 2007, 2: 6, 3: 5, 4: 4, 5: 3, 6: 2, 7: 1}
 
 
+def test_edges_stay_in_buckets_between_rounds(spark, scratch):
+    chain = spark.range(1, 5).selectExpr("id as src", "id + 1 as dst")
+    assert neighbourhood_function(chain, work_dir=f"{scratch}/sketches").hop_histogram().count() == 4
+    files = spark.read.parquet(f"{scratch}/sketches/hopscotch_*/onward").inputFiles()
+    # Files of buckets end in the number of their bucket.
+    assert files and all(re.search(r"_\d{5}\.", name) for name in files)
+
+
 def test_sketches_that_rest_for_some_hops(spark, monkeypatch):
     # With 16 registers, a new peer often leaves a sketch as it is, and a later one moves it.
     trunk = spark.range(1, 30).selectExpr("id as src", "id + 1 as dst")
