@@ -65,6 +65,10 @@ DEFAULT_SMALL_ROUND_ROWS = 2_000_000
 EDGES_PER_BUCKET = 500_000
 MIN_BUCKETS = 8
 
+# From a single start few pairs are found, in as many rounds. Larger buckets then save
+# tasks, each of which reports to the driver.
+EDGES_PER_BUCKET_FROM_ONE = 2_000_000
+
 # A vertex that more edges lead to is a hub.
 HUB_EDGES = 1_000_000
 
@@ -290,7 +294,8 @@ def transitive_closure(
         notes.append(f"edge set of {edge_rows} rows exceeds {max_broadcast_rows}; used a shuffle join")
 
     seconds: list[float] = []
-    n_buckets = max(MIN_BUCKETS, -(-edge_rows // EDGES_PER_BUCKET))
+    from_one = seeds is not None and len(seeds.take(2)) < 2
+    n_buckets = max(MIN_BUCKETS, -(-edge_rows // (EDGES_PER_BUCKET_FROM_ONE if from_one else EDGES_PER_BUCKET)))
     # ``onward`` tells whether an edge leaves the end of a pair: only then can the pair be extended.
     e = store.read_edges()
     leaving = e.select(*keys, F.col("src").alias("dst"), F.lit(True).alias("onward")).distinct()

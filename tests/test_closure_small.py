@@ -118,6 +118,16 @@ def test_doubling_keeps_the_pairs_of_a_start_together(spark):
     assert len(buckets) == 8 and all(len(found) == 1 for found in buckets.values())
 
 
+def test_fewer_buckets_from_a_single_start(spark, monkeypatch):
+    for name, value in {"MIN_BUCKETS": 1, "EDGES_PER_BUCKET": 1, "EDGES_PER_BUCKET_FROM_ONE": 8}.items():
+        monkeypatch.setattr(closure_mod, name, value)
+    edges = _edges(spark, GRAPHS["chain9"][0])
+    for starts, one_bucket in (([(1,)], True), ([(1,), (2,)], False)):
+        c = transitive_closure(edges, seeds=spark.createDataFrame(starts, "src long"))
+        assert c.pairs.count() == (8 if one_bucket else 15)
+        assert all("_00000." in name for name in c.pairs.inputFiles()) == one_bucket
+
+
 def test_hubs(spark, monkeypatch):
     monkeypatch.setattr(closure_mod, "HUB_EDGES", 2)
     rows = [(k, 10) for k in range(5)] + [(10, k) for k in range(20, 24)]
